@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedspark.functions.binding import let
+
 NS_PER_SECOND = 1_000_000_000
 
 # Full RFC 3339 date-time: date, upper-case T, time, optional 1-9 fraction
@@ -35,7 +37,10 @@ def parse_rfc3339_ns(col: Column | str) -> Column:
     instants that do not fit a signed 64-bit nanosecond count.  One regex
     gates the shape; the fields are then cut at fixed positions.
     """
-    text = _c(col)
+    return let(_c(col), _parse_bound)
+
+
+def _parse_bound(text: Column) -> Column:
     ok = F.coalesce(text.rlike(RFC3339_PATTERN), F.lit(False))
 
     def num(pos: int, n: int) -> Column:
@@ -71,8 +76,15 @@ def _split(ns: Column) -> tuple[Column, Column]:
 
 def format_plain(col: Column | str) -> Column:
     """``YYYY-MM-DDThh:mm:ssZ`` in UTC, the fraction dropped (not rounded)."""
-    ns = _c(col)
+    return let(_c(col), _plain_bound)
+
+
+def _plain_bound(ns: Column) -> Column:
     secs, _ = _split(ns)
+    return let(secs, _plain_from_seconds)
+
+
+def _plain_from_seconds(secs: Column) -> Column:
     day = F.floor(secs / 86400).cast("int")
     sod = F.pmod(secs, F.lit(86400))
     return F.format_string(
@@ -86,7 +98,10 @@ def format_plain(col: Column | str) -> Column:
 
 def format_json(col: Column | str) -> Column:
     """RFC 3339 in UTC with the nanosecond fraction, trailing zeros removed."""
-    ns = _c(col)
+    return let(_c(col), _json_bound)
+
+
+def _json_bound(ns: Column) -> Column:
     _, frac = _split(ns)
     plain = format_plain(ns)
     digits = F.regexp_replace(F.lpad(frac.cast("string"), 9, "0"), "0+$", "")

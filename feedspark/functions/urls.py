@@ -6,9 +6,9 @@ illegal host characters and non-numeric ports make a URL unparseable; a
 leading ``scheme:`` is optional; ``//authority`` is split into user info and
 host; query and fragment are cut off.
 
-Parsing is staged as a chain of projections (:func:`with_url_parts`): each
-step names its result, so shared pieces are computed once per row instead of
-being repeated inside one huge expression.
+One regular expression splits the URL; the pieces are then checked with
+small regexes.  The whole parse is bound once per row (:func:`let`), so a
+filter on its result never repeats it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedspark.functions.binding import let
+
 _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 _BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 _CONTROL = r"[\x00-\x1F\x7F]"
@@ -33,106 +35,73 @@ _LOOPBACK = (
 # A feed URL, as written with query and fragment, names a twtxt file.
 FEED_FILE_PATTERN = r"/twtxt\.txt\z|/twtxt\z|\.txt\z"
 
+# Generic URL shape: [scheme:][//authority][path][?query][#fragment].
+_URL = r"(?s)^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?\z"
+# Authority: [userinfo@]host, user info up to the last `@`.
+_AUTHORITY = r"(?s)^//(?:(.*)@)?([^@]*)\z"
+
 _BIG = 1 << 30
 
 
-def _after(text: Column, sep: str) -> Column:
-    pos = F.instr(text, sep)
-    return F.when(pos > 0, F.substring(text, pos + len(sep), _BIG)).otherwise(F.lit(""))
+def _decode(text: Column) -> Column:
+    """Percent-decode, keeping `+` as a plus sign."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _before(text: Column, sep: str) -> Column:
-    pos = F.instr(text, sep)
-    return F.when(pos > 0, F.substring(text, 1, pos - 1)).otherwise(text)
+def _port_ok(host: Column) -> Column:
+    """Bracketed IPv6 literal with an optional port, or digits after the last colon."""
+    return F.when(host.startswith("["), host.rlike(r"^\[.*\](?::[0-9]*)?\z")).otherwise(
+        ~F.regexp_extract(host, r":([^:]*)\z", 1).rlike(r"[^0-9]")
+    )
 
 
-def _decode(text: Column) -> Column:
-    """Percent-decode, keeping `+` as a plus sign."""
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _parts(url: Column) -> Column:
+    def g(i: int) -> Column:
+        return F.regexp_extract(url, _URL, i)
 
+    scheme, authority, rest, fragment = g(1), g(2), g(3), g(5)
+    opaque = (scheme != "") & (authority == "") & ~rest.startswith("/") & (rest != "")
+    user = F.regexp_extract(authority, _AUTHORITY, 1)
+    host_raw = F.regexp_extract(authority, _AUTHORITY, 2)
+    host_ok = (
+        host_raw.rlike(_HOST_OK) & ~host_raw.rlike(_HOST_ASCII_ESCAPE) & _port_ok(host_raw)
+        & user.rlike(_USERINFO_OK)
+    )
+    first_segment = F.substring_index(rest, "/", 1)
+    seg_colon = (scheme == "") & (authority == "") & (F.instr(first_segment, ":") > 0)
+    path_raw = F.when(opaque, F.lit("")).otherwise(rest)
+    host = _decode(host_raw)
+    path = _decode(path_raw)
+    ok = F.coalesce(
+        url.rlike(_URL) & ~url.rlike(_CONTROL) & ~seg_colon & host_ok
+        & ~path_raw.rlike(_BAD_ESCAPE) & ~fragment.rlike(_BAD_ESCAPE)
+        & host.isNotNull() & path.isNotNull(),
+        F.lit(False),
+    )
+    return F.struct(
+        ok.alias("ok"),
+        F.lower(scheme).alias("scheme"),
+        F.when(ok, host).alias("host"),
+        F.when(ok, path).alias("path"),
+    )
 
-def with_url_parts(df: DataFrame, url_col: str, prefix: str = "u") -> DataFrame:
-    """Add ``{prefix}_ok``, ``_scheme`` (lower case), ``_host`` (port kept,
-    decoded) and ``_path`` (decoded) for the URL in ``url_col``.
 
-    ``_ok`` is false when the text is not a URL; host and path are then null.
-    An opaque URL such as ``mailto:x`` has an empty host and path.
+def url_parts(col: Column | str) -> Column:
+    """Struct ``ok, scheme, host, path`` of a URL, computed once per row.
+
+    ``ok`` is false when the text is not a URL; host and path are then null.
+    ``scheme`` is lower case, ``host`` keeps its port and is decoded, ``path``
+    is decoded.  An opaque URL such as ``mailto:x`` has an empty host and path.
     """
-    p = prefix
-    c = F.col
-    steps: list[dict[str, Column]] = [
-        {
-            f"{p}__main": _before(c(url_col), "#"),
-            f"{p}__frag": _after(c(url_col), "#"),
-            f"{p}__ctl": c(url_col).rlike(_CONTROL),
-        },
-        {f"{p}__sch": F.regexp_extract(c(f"{p}__main"), _SCHEME, 1)},
-        {
-            f"{p}__rest": _before(
-                F.when(
-                    c(f"{p}__sch") != "",
-                    F.substring(c(f"{p}__main"), F.length(c(f"{p}__sch")) + 2, _BIG),
-                ).otherwise(c(f"{p}__main")),
-                "?",
-            )
-        },
-        {
-            f"{p}__auth_on": c(f"{p}__rest").startswith("//")
-            & ((c(f"{p}__sch") != "") | ~c(f"{p}__rest").startswith("///")),
-            f"{p}__opaque": ~c(f"{p}__rest").startswith("/") & (c(f"{p}__sch") != ""),
-            f"{p}__after": F.substring(c(f"{p}__rest"), 3, _BIG),
-        },
-        {f"{p}__slash": F.instr(c(f"{p}__after"), "/")},
-        {
-            f"{p}__auth": F.when(c(f"{p}__slash") > 0, F.substring(c(f"{p}__after"), 1, c(f"{p}__slash") - 1))
-            .otherwise(c(f"{p}__after")),
-            f"{p}__apath": F.when(c(f"{p}__slash") > 0, F.substring(c(f"{p}__after"), c(f"{p}__slash"), _BIG))
-            .otherwise(F.lit("")),
-        },
-        {f"{p}__at": F.length(c(f"{p}__auth")) - F.locate("@", F.reverse(c(f"{p}__auth"))) + 1},
-        {
-            f"{p}__user": F.when(F.locate("@", c(f"{p}__auth")) > 0, F.substring(c(f"{p}__auth"), 1, c(f"{p}__at") - 1))
-            .otherwise(F.lit("")),
-            f"{p}__hraw": F.when(F.locate("@", c(f"{p}__auth")) > 0, F.substring(c(f"{p}__auth"), c(f"{p}__at") + 1, _BIG))
-            .otherwise(c(f"{p}__auth")),
-        },
-        {
-            f"{p}__port_ok": F.when(
-                c(f"{p}__hraw").startswith("["),
-                c(f"{p}__hraw").rlike(r"^\[.*\](?::[0-9]*)?\z"),
-            ).otherwise(~F.regexp_extract(c(f"{p}__hraw"), r":([^:]*)\z", 1).rlike(r"[^0-9]")),
-            f"{p}__path_raw": F.when(c(f"{p}__opaque"), F.lit(""))
-            .when(c(f"{p}__auth_on"), c(f"{p}__apath"))
-            .otherwise(c(f"{p}__rest")),
-            f"{p}__seg_colon": (c(f"{p}__sch") == "") & ~c(f"{p}__rest").startswith("/")
-            & (F.instr(_before(c(f"{p}__rest"), "/"), ":") > 0),
-        },
-        {
-            f"{p}__host_ok": c(f"{p}__hraw").rlike(_HOST_OK) & ~c(f"{p}__hraw").rlike(_HOST_ASCII_ESCAPE)
-            & c(f"{p}__port_ok") & c(f"{p}__user").rlike(_USERINFO_OK),
-            f"{p}__host": F.when(c(f"{p}__auth_on") & ~c(f"{p}__opaque"), _decode(c(f"{p}__hraw")))
-            .otherwise(F.lit("")),
-            f"{p}__path": _decode(c(f"{p}__path_raw")),
-        },
-        {
-            f"{p}_ok": F.coalesce(
-                ~c(f"{p}__ctl") & ~c(f"{p}__main").startswith(":") & ~c(f"{p}__seg_colon")
-                & ~c(f"{p}__path_raw").rlike(_BAD_ESCAPE) & ~c(f"{p}__frag").rlike(_BAD_ESCAPE)
-                & (~c(f"{p}__auth_on") | c(f"{p}__opaque") | c(f"{p}__host_ok"))
-                & c(f"{p}__host").isNotNull() & c(f"{p}__path").isNotNull(),
-                F.lit(False),
-            ),
-        },
-        {
-            f"{p}_scheme": F.lower(c(f"{p}__sch")),
-            f"{p}_host": F.when(c(f"{p}_ok"), c(f"{p}__host")),
-            f"{p}_path": F.when(c(f"{p}_ok"), c(f"{p}__path")),
-        },
-    ]
-    out = df
-    for step in steps:
-        out = out.withColumns(step)
-    return out.drop(*[name for step in steps for name in step if name.startswith(f"{p}__")])
+    return let(F.col(col) if isinstance(col, str) else col, _parts)
+
+
+def with_url_parts(df: DataFrame, url_col: str, prefix: str = "u") -> DataFrame:
+    """Add ``{prefix}_ok``, ``_scheme``, ``_host`` and ``_path`` columns."""
+    p = df.withColumn(f"{prefix}__parts", url_parts(url_col))
+    return p.withColumns({
+        f"{prefix}_{f}": F.col(f"{prefix}__parts")[f] for f in ("ok", "scheme", "host", "path")
+    }).drop(f"{prefix}__parts")
 
 
 def with_url_key(df: DataFrame, url_col: str = "url", out: str = "url_key") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedspark.functions.binding import let
 from feedspark.functions.text import unicode_trim
 from feedspark.functions.times import parse_rfc3339_ns
 
@@ -61,15 +62,23 @@ def feed_lines(fetches: DataFrame, keep: tuple[str, ...] = ("fetch_id", "user_id
     exploded = fetches.select(
         *keep, F.posexplode(F.split(F.col("content"), "\n")).alias("line_no", "raw")
     )
-    trimmed = exploded.withColumn("line", unicode_trim(F.col("raw"))).drop("raw")
-    kept = trimmed.where((F.col("line") != "") & ~F.col("line").startswith("#"))
-    tab = F.instr(F.col("line"), "\t")
+    split = exploded.withColumn("_l", let(unicode_trim(F.col("raw")), _split_line)).drop("raw")
+    kept = split.where((F.col("_l.line") != "") & ~F.col("_l.line").startswith("#"))
     return kept.select(
         *keep,
         F.col("line_no").cast("int").alias("line_no"),
-        "line",
-        F.when(tab > 0, F.substring(F.col("line"), 1, tab - 1)).otherwise(F.col("line")).alias("ts_text"),
-        F.when(tab > 0, F.substring(F.col("line"), tab + 1, 1 << 30)).otherwise(F.lit("")).alias("body"),
+        F.col("_l.line").alias("line"),
+        F.col("_l.ts_text").alias("ts_text"),
+        F.col("_l.body").alias("body"),
+    )
+
+
+def _split_line(line: Column) -> Column:
+    tab = F.instr(line, "\t")
+    return F.struct(
+        line.alias("line"),
+        F.when(tab > 0, F.substring(line, 1, tab - 1)).otherwise(line).alias("ts_text"),
+        F.when(tab > 0, F.substring(line, tab + 1, 1 << 30)).otherwise(F.lit("")).alias("body"),
     )
 
 

@@ -81,4 +81,7 @@ TABLES = {
     "visibility_changes": VISIBILITY_CHANGES,
     "api_requests": API_REQUESTS,
     "postings": POSTINGS,
+    # Rows a job appended to a table, written before the table itself.
+    "added": TWEETS,
+    "added_users": USERS,
 }
