@@ -7,9 +7,14 @@ task, so ranks are computed the way a distributed sort does it:
 1. range-partition on the (group, order) key and sort inside partitions;
 2. number rows inside each partition (``monotonically_increasing_id`` keeps
    the partition index in its upper bits and the row index in the lower 33);
-3. count rows per (partition, group) -- a table bounded by partitions plus
+3. checkpoint the numbered rows (a reliable checkpoint in the cluster's
+   shared ``spark.checkpoint.dir``): the counts and the rows must come from
+   one materialization, because two range exchanges may sample different
+   bounds; it also cuts the lineage, so a lost executor recomputes nothing
+   upstream and gets the same numbers;
+4. count rows per (partition, group) -- a table bounded by partitions plus
    groups -- and turn the counts into running offsets;
-4. add the offset of the row's (partition, group) to its local index.
+5. add the offset of the row's (partition, group) to its local index.
 
 A hot group (one query word, one prolific feed) spans many range partitions,
 so no task ever holds more than its share of rows.  The order key must be a
@@ -24,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedspark.session import checkpoint_root
+
 # Page-size bounds the registry enforces, and the default page.
 MIN_PER_PAGE = 20
 MAX_PER_PAGE = 1000
@@ -57,6 +64,8 @@ def rank_rows(
     numbered = part.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
+    checkpoint_root(df.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
     gcols = [F.col(g) for g in group_by]
     counts = numbered.groupBy("_pid", *group_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")

@@ -232,3 +232,37 @@ def search_index_update_job(spark: SparkSession, base: str) -> DataFrame:
         spark, _t(spark, base, "users"), _t(spark, base, "tweets"), _t(spark, base, "responses"),
         _t(spark, base, "registration_requests"), new_run_dir(spark, "index-update"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names.
+
+_DECISIONS = """
+  SELECT user_id, dt_ns, arg_max(hidden, (changed_ns, change_id)) AS decision
+  FROM visibility_changes GROUP BY user_id, dt_ns
+"""
+
+SET_VISIBILITY_SQL = f"""
+SELECT t.id, COALESCE(d.decision, t.hidden) AS hidden
+FROM tweets t LEFT JOIN ({_DECISIONS}) d ON d.user_id = t.user_id AND d.dt_ns = t.dt_ns
+"""
+
+VISIBILITY_REPORT_SQL = f"""
+SELECT d.user_id, d.dt_ns, d.decision AS hidden, count(t.id) AS posts_matched,
+       count(t.id) FILTER (WHERE t.hidden <> d.decision) AS posts_changed
+FROM ({_DECISIONS}) d LEFT JOIN tweets t ON t.user_id = d.user_id AND t.dt_ns = d.dt_ns
+GROUP BY d.user_id, d.dt_ns, d.decision
+"""
+
+INTEGRITY_CHECK_SQL = r"""
+SELECT 'duplicate_user_id' AS "check", (SELECT count(*) - count(DISTINCT id) FROM users) AS violations
+UNION ALL SELECT 'duplicate_user_url', (SELECT count(*) - count(DISTINCT url) FROM users)
+UNION ALL SELECT 'duplicate_tweet_id', (SELECT count(*) - count(DISTINCT id) FROM tweets)
+UNION ALL SELECT 'duplicate_tweet_key',
+  (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT user_id, dt_ns, body FROM tweets)) FROM tweets)
+UNION ALL SELECT 'orphan_tweets', (SELECT count(*) FROM tweets WHERE user_id NOT IN (SELECT id FROM users))
+UNION ALL SELECT 'bad_hidden', (SELECT count(*) FROM tweets WHERE hidden NOT IN (0, 1))
+UNION ALL SELECT 'flag_mismatch', (SELECT count(*) FROM tweets
+  WHERE contains_mentions <> regexp_matches(body, '@<[A-Za-z0-9_]+[\t\n\f\r ][^\t\n\f\r ]+>')
+     OR contains_tags <> regexp_matches(body, '#[A-Za-z0-9_]'))
+"""

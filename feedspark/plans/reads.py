@@ -349,3 +349,115 @@ def feed_url_keys_job(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_feeds_by_key_job(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_feeds_by_key(_t(spark, base, "users"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job with its statement.
+
+_MENTION_RE = r"@<([A-Za-z0-9_]+)[\t\n\f\r ]([^\t\n\f\r ]+)>"
+_TAG_RE = r"#([A-Za-z0-9_]+)"
+
+SCAN_USERS_SQL = "SELECT id, url, nick, dt_added_ns, last_sync_ns FROM users"
+
+REGISTRY_COUNTS_SQL = "SELECT (SELECT count(*) FROM users) AS users, (SELECT count(*) FROM tweets) AS tweets"
+
+VISIBLE_POSTS_SQL = "SELECT id, user_id, dt_ns, hidden FROM tweets WHERE hidden = 0"
+
+TWEETS_WITH_AUTHORS_SQL = """
+SELECT t.id, t.user_id, u.nick, u.url, t.dt_ns, t.body, t.hidden
+FROM tweets t JOIN users u ON u.id = t.user_id
+"""
+
+TIMELINE_RANKS_SQL = """
+SELECT id, row_number() OVER (ORDER BY dt_ns DESC, id DESC) AS rank,
+       user_id IN (SELECT id FROM users) AS has_author
+FROM tweets WHERE hidden = 0
+"""
+
+LATEST_USERS_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY dt_added_ns DESC, id DESC) AS rank,
+         id, url, nick, dt_added_ns, last_sync_ns FROM users)
+WHERE rank BETWEEN 1 AND 20
+"""
+
+LATEST_TWEETS_SQL = f"""
+WITH ranked AS (
+  SELECT row_number() OVER (ORDER BY dt_ns DESC, id DESC) AS rank, *
+  FROM tweets WHERE hidden = 0
+), page AS (SELECT * FROM ranked WHERE rank BETWEEN 1 AND 20)
+SELECT p.rank, p.id, p.user_id, u.nick, u.url, p.dt_ns, p.body, p.hidden,
+       list_transform(
+         range(len(regexp_extract_all(p.body, '{_MENTION_RE}', 1))),
+         lambda i: {{'nickname': regexp_extract_all(p.body, '{_MENTION_RE}', 1)[i + 1],
+                'url': regexp_extract_all(p.body, '{_MENTION_RE}', 2)[i + 1]}}) AS mentions,
+       regexp_extract_all(p.body, '{_TAG_RE}', 1) AS tags
+FROM page p JOIN users u ON u.id = p.user_id
+"""
+
+TAGGED_TWEETS_SQL = f"""
+SELECT row_number() OVER (ORDER BY dt_ns DESC, id DESC) AS rank, id, user_id, dt_ns
+FROM tweets WHERE hidden = 0 AND user_id IN (SELECT id FROM users)
+  AND regexp_matches(body, '{_TAG_RE}')
+"""
+
+MENTIONING_TWEETS_SQL = f"""
+SELECT row_number() OVER (ORDER BY dt_ns DESC, id DESC) AS rank, id, user_id, dt_ns
+FROM tweets WHERE hidden = 0 AND user_id IN (SELECT id FROM users)
+  AND regexp_matches(body, '{_MENTION_RE}')
+"""
+
+EXTRACT_TAGS_SQL = f"""
+SELECT id AS tweet_id, CAST(i - 1 AS INTEGER) AS pos, tags[i] AS tag
+FROM (SELECT id, regexp_extract_all(body, '{_TAG_RE}', 1) AS tags FROM tweets),
+     LATERAL (SELECT unnest(range(1, len(tags) + 1)) AS i)
+"""
+
+EXTRACT_MENTIONS_SQL = f"""
+SELECT id AS tweet_id, CAST(i - 1 AS INTEGER) AS pos, n[i] AS nickname, u[i] AS url
+FROM (SELECT id, regexp_extract_all(body, '{_MENTION_RE}', 1) AS n,
+             regexp_extract_all(body, '{_MENTION_RE}', 2) AS u FROM tweets),
+     LATERAL (SELECT unnest(range(1, len(n) + 1)) AS i)
+"""
+
+MENTION_EDGES_SQL = f"""
+WITH m AS (
+  SELECT t.id, t.user_id, unnest(regexp_extract_all(t.body, '{_MENTION_RE}', 2)) AS dst_url
+  FROM tweets t WHERE t.hidden = 0 AND t.user_id IN (SELECT id FROM users)
+)
+SELECT m.user_id AS src_user_id, m.dst_url, u.id AS dst_user_id,
+       count(*) AS mentions, count(DISTINCT m.id) AS posts
+FROM m LEFT JOIN users u ON u.url = m.dst_url
+GROUP BY m.user_id, m.dst_url, u.id
+"""
+
+CLASSIFY_RESPONSES_SQL = """
+SELECT DISTINCT fetch_id, user_id,
+  CASE WHEN status = 304 THEN 'unchanged'
+       WHEN status = 200 AND content_type LIKE '%text/plain%' THEN 'parsed'
+       ELSE 'error' END AS outcome
+FROM responses
+"""
+
+FORMAT_TIMESTAMPS_SQL = """
+WITH s AS (
+  SELECT id, (dt_ns - ((dt_ns % 1000000000) + 1000000000) % 1000000000) // 1000000000 AS secs,
+         ((dt_ns % 1000000000) + 1000000000) % 1000000000 AS frac
+  FROM tweets
+)
+SELECT id, strftime(make_timestamp(secs * 1000000), '%Y-%m-%dT%H:%M:%SZ') AS plain,
+       CASE WHEN frac = 0 THEN strftime(make_timestamp(secs * 1000000), '%Y-%m-%dT%H:%M:%SZ')
+            ELSE strftime(make_timestamp(secs * 1000000), '%Y-%m-%dT%H:%M:%S') || '.'
+                 || rtrim(lpad(CAST(frac AS VARCHAR), 9, '0'), '0') || 'Z' END AS json
+FROM s
+"""
+
+SEARCH_USERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY dt_added_ns DESC, id DESC) AS rank, id, nick, url, dt_added_ns
+FROM users
+WHERE translate(nick, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        LIKE '%{DEFAULT_USER_TERM}%' ESCAPE '\\'
+   OR translate(url, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        LIKE '%{DEFAULT_USER_TERM}%' ESCAPE '\\'
+"""
