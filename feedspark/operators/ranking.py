@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,12 +61,17 @@ def rank_rows(
     """
     n = num_partitions or _partitions(df)
     keys = [F.col(g) for g in group_by] + list(order)
-    part = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # The range exchange samples its input in a separate pass; keep the input
+    # so an expensive upstream (tokenizing every post) runs once.  Released
+    # as soon as the numbered rows are checkpointed.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    part = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     numbered = part.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
     checkpoint_root(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
+    source.unpersist()
     gcols = [F.col(g) for g in group_by]
     counts = numbered.groupBy("_pid", *group_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
