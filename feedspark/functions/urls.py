@@ -1,7 +1,7 @@
 """Feed URL parsing, identity keys and fetchability.
 
-The parser follows the rules of a strict generic URL parser (the one the
-registry's original service used): control characters, bad percent escapes,
+The parser follows the rules of a strict generic URL parser (as Go's
+``net/url`` applies them): control characters, bad percent escapes,
 illegal host characters and non-numeric ports make a URL unparseable; a
 leading ``scheme:`` is optional; ``//authority`` is split into user info and
 host; query and fragment are cut off.
