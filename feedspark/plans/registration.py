@@ -76,6 +76,10 @@ def register_candidates(spark: SparkSession, candidates: DataFrame, users: DataF
     """Shared pipeline: (accepted rows with new ids, rejected rows with reasons)."""
     flagged = with_known_flag(candidates, users, id_col)
     reasoned = _reasons(flagged, order, id_col)
+    if out_dir is not None:
+        # Checked once: accepted and rejected rows both come from this table.
+        reasoned.write.mode("overwrite").parquet(f"{out_dir}/candidates.parquet")
+        reasoned = spark.read.parquet(f"{out_dir}/candidates.parquet")
     accepted = reasoned.where(F.col("reason").isNull())
     rejected = reasoned.where(F.col("reason").isNotNull()).select(id_col, "nick", "url", "reason")
     with_ids = assign_ids(accepted, max_id(users), [F.col(c) for c in order] + [F.col(id_col)])
