@@ -75,14 +75,28 @@ def diacritic_map() -> tuple[str, str]:
 
 
 def fold_for_search(col: Column | str) -> Column:
-    """Lower-case text and strip Latin (and other) diacritics."""
+    """Lower-case text and strip Latin (and other) diacritics.
+
+    Pure-ASCII text (most posts) has nothing to strip, so the per-character
+    table lookup runs only on text holding a non-ASCII character.
+    """
     src, dst = diacritic_map()
-    return F.translate(F.lower(_c(col)), src, dst)
+    text = _c(col)
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(F.lower(text), src, dst)).otherwise(F.lower(text))
 
 
 def tokens(col: Column | str) -> Column:
-    """Search tokens of a text, in order: folded runs of letters and digits."""
-    return F.regexp_extract_all(fold_for_search(col), F.lit(TOKEN_PATTERN), 0)
+    """Search tokens of a text, in order: folded runs of letters and digits.
+
+    For pure-ASCII text the letters and digits are exactly ``[a-z0-9]`` after
+    lower-casing, so a plain character class replaces the Unicode one.
+    """
+    src, dst = diacritic_map()
+    text = _c(col)
+    return F.when(
+        text.rlike(r"[^\x00-\x7F]"),
+        F.regexp_extract_all(F.translate(F.lower(text), src, dst), F.lit(TOKEN_PATTERN), 0),
+    ).otherwise(F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0))
 
 
 def padded_token_text(col: Column | str) -> Column:
