@@ -19,19 +19,20 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one registry table with its declared schema, spread over the cluster."""
-    return spread(spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name)))
+    """Read one registry table with its declared schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A Parquet file splits only at row-group boundaries, so a small table
-    written in a few row groups would run its per-row work (tokenizing
-    bodies, splitting feeds) on a few cores.  Such a scan is spread
-    round-robin to the default parallelism; a large table already has more
-    splits than cores and is left alone.  Filters and column pruning still
-    reach the scan below the repartition.
+    """Give heavy per-row work at least one partition per core.
+
+    A Parquet file splits only at row-group boundaries, so a table written
+    in a few row groups would run expensive per-row work (exploding every
+    body into tokens) on a few cores.  Such input is spread round-robin to
+    the default parallelism; a large table already has more splits than
+    cores and is left alone.  Apply it to a table scan (it asks the scan
+    for its split count), before generators, which Catalyst does not push
+    below the repartition.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
