@@ -2,10 +2,11 @@
 
 The only step that needs Python on the executors: each task sends HTTP
 requests for its share of the feeds through a *transport* and lands one
-row per answer.  Requests are spread by host (``repartition`` on the host),
-so one task talks to one server at a time and no server gets the whole
-cluster at once.  A failed request lands as a row with a null status and an
-error text; it never fails the job.
+row per answer.  Requests are spread by host and a small salt
+(``repartition`` on both): a host gets at most ``per_host`` tasks talking to
+it at once, and a host that holds a large share of all feeds is still split
+over that many tasks instead of one.  A failed request lands as a row with
+a null status and an error text; it never fails the job.
 
 Spark may run a task more than once, so the fetched rows must be written to
 a table before anything parses them.
@@ -82,7 +83,7 @@ def plan_fetches(users: DataFrame) -> DataFrame:
 
 
 def fetch_feeds(requests: DataFrame, transport: Transport, fetched_ns_base: int,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, per_host: int = 4) -> DataFrame:
     """Run every request through ``transport`` on the executors.
 
     ``requests`` comes from :func:`plan_fetches`; extra columns are passed
@@ -90,7 +91,10 @@ def fetch_feeds(requests: DataFrame, transport: Transport, fetched_ns_base: int,
     ``fetched_ns`` is ``fetched_ns_base`` plus the task's elapsed time.
     """
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = requests.repartition(n, "host").withColumn("fetch_id", F.monotonically_increasing_id())
+    salted = requests.withColumn("_salt", F.pmod(F.xxhash64("url"), F.lit(per_host)))
+    spread = salted.repartition(n, "host", "_salt").drop("_salt").withColumn(
+        "fetch_id", F.monotonically_increasing_id()
+    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import time

@@ -67,7 +67,7 @@ def read_user_list_text(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     return (
-        spark.read.option("lineSep", "\n").text(path)
+        spark.read.text(path, lineSep="\n")
         .withColumnRenamed("value", "line")
         .withColumn("list_path", F.input_file_name())
     )
@@ -78,7 +78,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     return (
-        spark.read.option("wholetext", "true").text(path)
+        spark.read.text(path, wholetext=True)
         .withColumnRenamed("value", "content")
         .withColumn("url", F.input_file_name())
     )
