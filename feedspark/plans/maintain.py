@@ -221,7 +221,7 @@ def search_index_update(spark: SparkSession, users: DataFrame, tweets: DataFrame
     base = f"{out_dir}/start"
     write_table(build_postings(tweets), base, "postings")
     synced = run_sync_cycle(spark, users, tweets, responses, f"{out_dir}/sync",
-                            postings=read_table(spark, base, "postings"))
+                            postings=read_table(spark, base, "postings"), repair=True)
     delete_users(spark, requests, synced["users"], synced["tweets"], f"{out_dir}/delete",
                  postings=synced["postings"])
     return read_table(spark, f"{out_dir}/delete", "postings")

@@ -82,22 +82,35 @@ def register_candidates(spark: SparkSession, candidates: DataFrame, users: DataF
         reasoned = spark.read.parquet(f"{out_dir}/candidates.parquet")
     accepted = reasoned.where(F.col("reason").isNull())
     rejected = reasoned.where(F.col("reason").isNotNull()).select(id_col, "nick", "url", "reason")
-    with_ids = assign_ids(accepted, max_id(users), [F.col(c) for c in order] + [F.col(id_col)])
+    # Ids are never reused: the high-water mark covers ids of deleted feeds
+    # still referenced by stored posts or landed fetches, so a new user never
+    # inherits another feed's posts.
+    floor = F.greatest(max_id(users), max_id(tweets, "user_id"), max_id(responses, "user_id"))
+    with_ids = assign_ids(accepted, floor, [F.col(c) for c in order] + [F.col(id_col)])
     added = with_ids.select(id_col, "id", "nick", "url", "dt_added_ns", F.lit(0).cast("bigint").alias("last_sync_ns"))
     if out_dir is None:
         return added, rejected
     added.write.mode("overwrite").parquet(f"{out_dir}/added_users.parquet")
     added = spark.read.parquet(f"{out_dir}/added_users.parquet")
     rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected.parquet")
+    # Appended parts only: the users and tweets tables grow by these files
+    # (the stored table plus its parts), so a registration costs what it adds.
     posts = _backfill(responses, added, tweets)
     write_table(posts, out_dir, "added")
     posts = read_table(spark, out_dir, "added")
-    write_table(append_posts(tweets, posts), out_dir, "tweets")
     build_postings(posts).write.mode("overwrite").parquet(f"{out_dir}/added_postings.parquet")
-    write_table(users.select(*USER_COLUMNS).unionByName(added.select(*USER_COLUMNS)), out_dir, "users")
     return added, spark.read.parquet(f"{out_dir}/rejected.parquet")
 
 
+def registered_tables(spark: SparkSession, users: DataFrame, tweets: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """The users and tweets tables after a registration run written to ``out_dir``."""
+    added_users = spark.read.parquet(f"{out_dir}/added_users.parquet")
+    return {
+        "users": users.select(*USER_COLUMNS).unionByName(added_users.select(*USER_COLUMNS)),
+        "tweets": append_posts(tweets, read_table(spark, out_dir, "added")),
+    }
+
+
 def import_and_backfill(spark: SparkSession, lines: DataFrame, users: DataFrame, tweets: DataFrame,
                         responses: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Bulk registration from uploaded user lists, then backfill."""

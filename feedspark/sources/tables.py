@@ -40,6 +40,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_table_as(spark: SparkSession, base: str, name: str, kind: str) -> DataFrame:
+    """Read ``<base>/<name>.parquet`` with the schema of table ``kind``."""
+    return spark.read.schema(schemas.TABLES[kind]).parquet(table_path(base, name))
+
+
 def write_table(df: DataFrame, base: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write a table snapshot to ``<base>/<name>.parquet`` and return the path.
 

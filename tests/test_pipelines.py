@@ -25,8 +25,11 @@ def _tables(spark, base):
 
 def test_sync_twice_equals_once(spark, sf001, scratch):
     t = _tables(spark, sf001)
-    first = sync.run_sync_cycle(spark, t["users"], t["tweets"], t["responses"], os.path.join(scratch, "a"))
-    second = sync.run_sync_cycle(spark, first["users"], first["tweets"], t["responses"], os.path.join(scratch, "b"))
+    start = build_postings(t["tweets"])
+    first = sync.run_sync_cycle(spark, t["users"], t["tweets"], t["responses"], os.path.join(scratch, "a"),
+                                postings=start)
+    second = sync.run_sync_cycle(spark, first["users"], first["tweets"], t["responses"], os.path.join(scratch, "b"),
+                                 postings=first["postings"])
     assert rows(second["tweets"]) == rows(first["tweets"])
     assert rows(second["users"]) == rows(first["users"])
     # Stored rows keep every value; added ids are above every stored id.
@@ -35,6 +38,7 @@ def test_sync_twice_equals_once(spark, sf001, scratch):
     assert added.where(F.col("id") <= stored_max).count() == 0
     assert rows(first["tweets"].join(t["tweets"].select("id"), "id", "left_semi")) == rows(t["tweets"])
     assert rows(first["postings"]) == rows(build_postings(first["tweets"]))
+    assert second["added"].count() == 0 and rows(second["postings"]) == rows(first["postings"])
 
 
 def _split_responses(spark, sf001, folder):
@@ -115,8 +119,9 @@ def test_register_users_reasons_and_ids(spark):
         (7, "register", '{"nickname": "g", "url": "https://g.org/twtxt.txt", "datetime_added": "2020-01-01T00:00:00Z"}', 16),
     ], schemas.REGISTRATION_REQUESTS)
     added, rejected = registration.register_users(spark, reqs, users, tweets, resp)
+    # The landed fetch of a deleted feed (user 99) raises the id high-water mark.
     assert rows(added, "request_id", "id", "dt_added_ns", "last_sync_ns") == [
-        (1, 2, 10, 0), (7, 3, 1577836800000000000, 0)]
+        (1, 100, 10, 0), (7, 101, 1577836800000000000, 0)]
     assert rows(rejected, "request_id", "reason") == [
         (2, "repeated"), (3, "known"), (4, "incomplete"), (5, "not_a_feed"), (6, "invalid")]
 
@@ -136,3 +141,21 @@ def test_fetch_through_an_injected_transport(spark):
     landed = fetch_feeds(plan_fetches(users), Canned(), fetched_ns_base=1).collect()
     assert sorted((r["user_id"], r["status"]) for r in landed) == [(1, 200), (3, 304)]
     assert len({r["fetch_id"] for r in landed}) == 2
+
+
+def test_import_appends_users_and_backfills(spark, sf001, scratch):
+    t = _tables(spark, sf001)
+    lines = read_table(spark, sf001, "signup_lines")
+    added, rejected = registration.import_and_backfill(spark, lines, t["users"], t["tweets"], t["responses"], scratch)
+    tables = registration.registered_tables(spark, t["users"], t["tweets"], scratch)
+    top = max(t["users"].agg(F.max("id")).first()[0], t["tweets"].agg(F.max("user_id")).first()[0],
+              t["responses"].agg(F.max("user_id")).first()[0])
+    assert added.where(F.col("id") <= top).count() == 0
+    assert added.select("url").distinct().count() == added.count()
+    assert added.where("last_sync_ns != 0").count() == 0
+    assert tables["users"].count() == t["users"].count() + added.count()
+    backfilled = tables["tweets"].join(added.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    assert backfilled.count() == read_table(spark, scratch, "added").count()
+    # Every line is either added or rejected with a reason, never both.
+    parsed = registration.parse_user_list(lines).select("line_id")
+    assert parsed.count() == added.count() + rejected.count()
