@@ -159,3 +159,34 @@ def test_import_appends_users_and_backfills(spark, sf001, scratch):
     # Every line is either added or rejected with a reason, never both.
     parsed = registration.parse_user_list(lines).select("line_id")
     assert parsed.count() == added.count() + rejected.count()
+
+
+def test_index_upkeep_equals_a_fresh_index(spark, sf001, scratch):
+    t = _tables(spark, sf001)
+    postings = maintain.search_index_update(spark, t["users"], t["tweets"], t["responses"],
+                                            t["registration_requests"], scratch)
+    final = read_table(spark, os.path.join(scratch, "delete"), "tweets")
+    cols = ("term", "tweet_id", "pos")
+    assert rows(postings, *cols) == rows(build_postings(final), *cols)
+
+
+def test_exported_lines_are_newest_first(spark, scratch):
+    from feedspark.plans.exports import tweets_plain, write_lines
+
+    users = spark.createDataFrame([(1, "https://a.org/twtxt.txt", "a", 0, 0)], schemas.USERS)
+    tweets = spark.createDataFrame([
+        (1, 1, 5 * 10**9, "old\tpost", False, False, 0), (2, 1, 9 * 10**9, "new", False, False, 0),
+        (3, 1, 9 * 10**9, "same time, higher id", False, False, 0), (4, 1, 7 * 10**9, "hidden", False, False, 1),
+    ], schemas.TWEETS)
+    path = os.path.join(scratch, "export")
+    write_lines(tweets_plain(tweets, users), "line", path)
+    lines = []
+    for name in sorted(os.listdir(path)):
+        if name.startswith("part-"):
+            with open(os.path.join(path, name), newline="") as fh:
+                lines += fh.read().split("\n")[:-1]
+    assert lines == [
+        "a\thttps://a.org/twtxt.txt\t1970-01-01T00:00:09Z\tsame time, higher id",
+        "a\thttps://a.org/twtxt.txt\t1970-01-01T00:00:09Z\tnew",
+        "a\thttps://a.org/twtxt.txt\t1970-01-01T00:00:05Z\told\tpost",
+    ]
