@@ -85,6 +85,26 @@ def removed_users(requests: DataFrame, users: DataFrame) -> DataFrame:
     ).select("user_id", F.col("_first.request_id").alias("request_id"))
 
 
+def delete_users_by_id(users: DataFrame, tweets: DataFrame, ids: DataFrame,
+                       postings: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Snapshots without the users in ``ids(user_id)``, their posts and postings.
+
+    An empty id list removes nothing and is not an error.
+    """
+    gone = ids.select("user_id").distinct()
+    kept_tweets = tweets.join(gone, "user_id", "left_anti").select(*TWEET_COLUMNS)
+    out = {
+        "tweets": kept_tweets,
+        "users": users.join(gone.withColumnRenamed("user_id", "id"), "id", "left_anti").select(*USER_COLUMNS),
+        "posts_removed": tweets.join(gone, "user_id", "left_semi").groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("posts_removed")),
+    }
+    if postings is not None:
+        removed_posts = tweets.join(gone, "user_id", "left_semi").select(F.col("id").alias("tweet_id"))
+        out["postings"] = postings.join(removed_posts, "tweet_id", "left_anti")
+    return out
+
+
 def tweets_by_feed_urls(requests: DataFrame, users: DataFrame, tweets: DataFrame) -> DataFrame:
     """Stored posts whose author's exact URL appears in any deletion list."""
     urls = deletion_items(requests).where("ok").select("url").distinct()

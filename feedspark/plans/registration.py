@@ -22,19 +22,32 @@ from feedspark.session import new_run_dir
 from feedspark.sources.tables import read_table, write_table
 
 
-def with_known_flag(candidates: DataFrame, users: DataFrame, id_col: str) -> DataFrame:
-    """Add ``url_key`` and ``known``: the key occurs inside a stored user's
-    URL or nick (LIKE wildcards, ASCII case folded).  Null key: not parsed."""
+def with_known_flag(candidates: DataFrame, users: DataFrame, id_col: str,
+                    match: str = "substring") -> DataFrame:
+    """Add ``url_key`` and ``known``.  Null key: the URL does not parse.
+
+    ``match="substring"``: the key occurs inside a stored user's URL or nick
+    (LIKE wildcards, ASCII case folded), the registry's duplicate rule.
+    ``match="key"``: some stored user has the same feed key -- an equi-join
+    that only catches real duplicates (``example.com`` is not blocked by
+    ``myexample.com``).
+    """
     keyed = with_url_key(candidates, "url", "url_key")
-    hits = contains_matches(
-        keyed.where(F.col("url_key").isNotNull()), id_col, "url_key", users, "id", ["url", "nick"]
-    ).select(id_col).distinct().withColumn("known", F.lit(True))
+    probe = keyed.where(F.col("url_key").isNotNull())
+    if match == "substring":
+        hits = contains_matches(probe, id_col, "url_key", users, "id", ["url", "nick"]).select(id_col)
+    elif match == "key":
+        stored = with_url_key(users.select("url"), "url", "url_key").select("url_key").distinct()
+        hits = probe.join(stored, "url_key", "left_semi").select(id_col)
+    else:
+        raise ValueError(f"unknown match rule {match!r}")
+    hits = hits.distinct().withColumn("known", F.lit(True))
     return keyed.join(hits, id_col, "left").withColumn("known", F.coalesce("known", F.lit(False)))
 
 
-def reject_known_feeds(candidates: DataFrame, users: DataFrame) -> DataFrame:
+def reject_known_feeds(candidates: DataFrame, users: DataFrame, match: str = "substring") -> DataFrame:
     """Candidates whose URL parses and whose key no stored user already holds."""
-    flagged = with_known_flag(candidates, users, "line_id")
+    flagged = with_known_flag(candidates, users, "line_id", match)
     return flagged.where(F.col("url_key").isNotNull() & ~F.col("known")).drop("url_key", "known")
 
 
@@ -70,11 +83,20 @@ def _backfill(responses: DataFrame, added: DataFrame, tweets: DataFrame) -> Data
     return insert_posts(tweets, parse_feeds(fetches))
 
 
+class RejectedCandidates(ValueError):
+    """Raised by a strict registration when any candidate is rejected."""
+
+
 def register_candidates(spark: SparkSession, candidates: DataFrame, users: DataFrame, tweets: DataFrame,
                         responses: DataFrame, order: list[str], id_col: str,
-                        out_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    """Shared pipeline: (accepted rows with new ids, rejected rows with reasons)."""
-    flagged = with_known_flag(candidates, users, id_col)
+                        out_dir: str | None, match: str = "substring",
+                        strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Shared pipeline: (accepted rows with new ids, rejected rows with reasons).
+
+    Rejections are per row; with ``strict`` any rejection fails the whole
+    batch before anything is written.
+    """
+    flagged = with_known_flag(candidates, users, id_col, match)
     reasoned = _reasons(flagged, order, id_col)
     if out_dir is not None:
         # Checked once: accepted and rejected rows both come from this table.
@@ -82,6 +104,8 @@ def register_candidates(spark: SparkSession, candidates: DataFrame, users: DataF
         reasoned = spark.read.parquet(f"{out_dir}/candidates.parquet")
     accepted = reasoned.where(F.col("reason").isNull())
     rejected = reasoned.where(F.col("reason").isNotNull()).select(id_col, "nick", "url", "reason")
+    if strict and not rejected.isEmpty():
+        raise RejectedCandidates(f"{rejected.count()} candidates rejected; nothing registered")
     # Ids are never reused: the high-water mark covers ids of deleted feeds
     # still referenced by stored posts or landed fetches, so a new user never
     # inherits another feed's posts.
@@ -112,16 +136,19 @@ def registered_tables(spark: SparkSession, users: DataFrame, tweets: DataFrame,
 
 
 def import_and_backfill(spark: SparkSession, lines: DataFrame, users: DataFrame, tweets: DataFrame,
-                        responses: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+                        responses: DataFrame, out_dir: str | None = None, match: str = "substring",
+                        strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Bulk registration from uploaded user lists, then backfill."""
     cands = parse_user_list(lines).join(lines.select("line_id", "received_ns"), "line_id", "inner")
     return register_candidates(
-        spark, cands, users, tweets, responses, ["received_ns", "list_id", "line_no"], "line_id", out_dir
+        spark, cands, users, tweets, responses, ["received_ns", "list_id", "line_no"], "line_id", out_dir,
+        match, strict,
     )
 
 
 def register_users(spark: SparkSession, requests: DataFrame, users: DataFrame, tweets: DataFrame,
-                   responses: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+                   responses: DataFrame, out_dir: str | None = None, match: str = "substring",
+                   strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Registration from JSON requests (taken in arrival order), then backfill."""
     decoded = parse_user_json(requests.where(F.col("kind") == "register")).where("ok")
     cands = decoded.select(
@@ -129,7 +156,7 @@ def register_users(spark: SparkSession, requests: DataFrame, users: DataFrame, t
         F.coalesce(F.col("dt_added_ns"), F.col("received_ns")).alias("dt_added_ns"),
     )
     return register_candidates(
-        spark, cands, users, tweets, responses, ["received_ns"], "request_id", out_dir
+        spark, cands, users, tweets, responses, ["received_ns"], "request_id", out_dir, match, strict
     )
 
 

@@ -190,3 +190,24 @@ def test_exported_lines_are_newest_first(spark, scratch):
         "a\thttps://a.org/twtxt.txt\t1970-01-01T00:00:09Z\tnew",
         "a\thttps://a.org/twtxt.txt\t1970-01-01T00:00:05Z\told\tpost",
     ]
+
+
+def test_known_rules_strict_batches_and_delete_by_id(spark):
+    import pytest
+
+    users = spark.createDataFrame([(1, "https://myexample.com/twtxt.txt", "foobar", 0, 0)], schemas.USERS)
+    lines = spark.createDataFrame([
+        (1, 1, 0, "a https://example.com/twtxt.txt", 5), (2, 1, 1, "b http://www.myexample.com/twtxt.txt", 5),
+    ], schemas.SIGNUP_LINES)
+    cands = registration.parse_user_list(lines)
+    assert rows(registration.reject_known_feeds(cands, users), "line_id") == []
+    assert rows(registration.reject_known_feeds(cands, users, match="key"), "line_id") == [(1,)]
+    tweets = spark.createDataFrame([], schemas.TWEETS)
+    resp = spark.createDataFrame([], schemas.RESPONSES)
+    with pytest.raises(registration.RejectedCandidates):
+        registration.import_and_backfill(spark, lines, users, tweets, resp, strict=True)
+    posts = spark.createDataFrame([(1, 1, 1, "x", False, False, 0), (2, 2, 1, "y", False, False, 0)], schemas.TWEETS)
+    gone = maintain.delete_users_by_id(users, posts, spark.createDataFrame([(1,)], "user_id long"))
+    assert gone["users"].count() == 0 and rows(gone["tweets"], "id") == [(2,)]
+    none = maintain.delete_users_by_id(users, posts, spark.createDataFrame([], "user_id long"))
+    assert none["users"].count() == 1 and none["tweets"].count() == 2
