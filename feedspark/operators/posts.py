@@ -59,9 +59,17 @@ def assign_ids(rows: DataFrame, start_after: Column, order: Sequence[Column],
 
 
 def new_posts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Distinct incoming post keys not present in ``stored``."""
+    """Distinct incoming post keys not present in ``stored``.
+
+    Only stored posts of authors that occur in the batch can match, so the
+    stored side is first cut to those authors (a semi-join on the batch's
+    distinct author ids, broadcast when small): a micro-batch with a few
+    feeds does not shuffle the whole table.
+    """
     keys = incoming.select(*POST_KEY).distinct()
-    return keys.join(stored.select(*POST_KEY), POST_KEY, "left_anti")
+    authors = incoming.select("user_id").distinct()
+    candidates = stored.select(*POST_KEY).join(authors, "user_id", "left_semi")
+    return keys.join(candidates, POST_KEY, "left_anti")
 
 
 def insert_posts(stored: DataFrame, incoming: DataFrame, id_floor: Column | None = None) -> DataFrame:

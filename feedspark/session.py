@@ -47,7 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="feedspark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    current = spark.sparkContext.getCheckpointDir()
+    if not current or not current.replace("file:", "").startswith(root.replace("file:", "")):
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
