@@ -99,15 +99,6 @@ def tokens(col: Column | str) -> Column:
     ).otherwise(F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0))
 
 
-def padded_token_text(col: Column | str) -> Column:
-    """Tokens joined by single spaces with a space at both ends.
-
-    Tokens never hold a space, so a phrase ``a b`` occurs at consecutive
-    positions exactly when `` a b `` is a substring of this text.
-    """
-    return F.concat(F.lit(" "), F.array_join(tokens(col), " "), F.lit(" "))
-
-
 def has_mention(col: Column | str) -> Column:
     """True when the body holds at least one well-formed mention."""
     return _c(col).rlike(MENTION_PATTERN)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from feedspark.functions.binding import let
 
-_SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 _BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 _CONTROL = r"[\x00-\x1F\x7F]"
 # Characters allowed in a host besides percent escapes and non-ASCII.

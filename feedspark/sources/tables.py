@@ -59,10 +59,6 @@ def write_table(df: DataFrame, base: str, name: str, partition_by: list[str] | N
     return path
 
 
-def read_written(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return read_table(spark, base, name)
-
-
 def read_user_list_text(spark: SparkSession, path: str) -> DataFrame:
     """Uploaded user lists as text: one row per LF-terminated line.
 
