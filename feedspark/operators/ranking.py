@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,21 +52,31 @@ def rank_rows(
     group_by: Sequence[str] = (),
     rank_col: str = "rank",
     num_partitions: int | None = None,
+    cache_input: bool = False,
 ) -> DataFrame:
     """Add a 1-based ``rank_col`` by ``order`` within each ``group_by`` group.
 
     ``order`` must end in a unique column.  Equivalent to
     ``row_number().over(Window.partitionBy(*group_by).orderBy(*order))`` but
     never places a whole group, or the whole table, in one task.
+
+    The range exchange reads its input twice (a sampling pass for the
+    bounds, then the shuffle).  With ``cache_input`` the input is kept
+    (memory, spilling to disk) for the second read and released once the
+    numbered rows are checkpointed: worth it when the input is expensive to
+    compute (tokenizing every post), not for a plain scan.
     """
     n = num_partitions or _partitions(df)
     keys = [F.col(g) for g in group_by] + list(order)
-    part = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if cache_input else df
+    part = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     numbered = part.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
     checkpoint_root(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
+    if cache_input:
+        source.unpersist()
     gcols = [F.col(g) for g in group_by]
     counts = numbered.groupBy("_pid", *group_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")

@@ -89,10 +89,14 @@ def latest_users(users: DataFrame, page: int | None = 1, per_page: int | None =
     return page_rows.select("rank", *USER_COLUMNS)
 
 
-def ranked_matches(candidates: DataFrame, predicate: Column | None) -> DataFrame:
-    """Rank the candidates satisfying ``predicate`` newest first."""
+def ranked_matches(candidates: DataFrame, predicate: Column | None, costly: bool = False) -> DataFrame:
+    """Rank the candidates satisfying ``predicate`` newest first.
+
+    ``costly`` marks a predicate worth computing once (token matching): the
+    matches are kept for the ranking's second pass instead of re-matched.
+    """
     matched = candidates if predicate is None else candidates.where(predicate)
-    return rank_rows(matched, newest_first())
+    return rank_rows(matched, newest_first(), cache_input=costly)
 
 
 def _visible(tweets: DataFrame, users: DataFrame, tokenized: bool) -> DataFrame:
@@ -116,7 +120,7 @@ def mentioning_tweets(tweets: DataFrame, users: DataFrame) -> DataFrame:
 
 def search_tweets(tweets: DataFrame, users: DataFrame, q: str) -> DataFrame:
     """Posts holding every word of ``q``, with author, ranked newest first."""
-    ranked = ranked_matches(_visible(tweets, users, True), S.all_words(q))
+    ranked = ranked_matches(_visible(tweets, users, True), S.all_words(q), costly=True)
     authors = users.select(F.col("id").alias("user_id"), "nick", "url")
     return ranked.join(authors, "user_id", "inner").select(
         "rank", "id", "user_id", "nick", "url", "dt_ns", "body"
@@ -124,7 +128,8 @@ def search_tweets(tweets: DataFrame, users: DataFrame, q: str) -> DataFrame:
 
 
 def _search(tweets: DataFrame, users: DataFrame, predicate: Column, tokenized: bool = True) -> DataFrame:
-    return ranked_matches(_visible(tweets, users, tokenized), predicate).select(*RANKED_POST_COLUMNS)
+    ranked = ranked_matches(_visible(tweets, users, tokenized), predicate, costly=tokenized)
+    return ranked.select(*RANKED_POST_COLUMNS)
 
 
 def search_phrase(tweets: DataFrame, users: DataFrame, phrase: str) -> DataFrame:
