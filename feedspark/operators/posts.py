@@ -53,8 +53,12 @@ def max_id(table: DataFrame, id_col: str = "id") -> Column:
 
 def assign_ids(rows: DataFrame, start_after: Column, order: Sequence[Column],
                id_col: str = "id") -> DataFrame:
-    """Dense ids ``start_after + 1 ...`` in ``order`` (a deterministic total order)."""
-    ranked = rank_rows(rows, order, rank_col="_rank")
+    """Dense ids ``start_after + 1 ...`` in ``order`` (a deterministic total order).
+
+    The rows to number are usually the result of parsing and anti-joining
+    (costly), so they are kept for the ranking's second pass.
+    """
+    ranked = rank_rows(rows, order, rank_col="_rank", cache_input=True)
     return ranked.withColumn(id_col, (start_after + F.col("_rank")).cast("bigint")).drop("_rank")
 
 

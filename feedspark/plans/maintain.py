@@ -137,23 +137,24 @@ def delete_users(spark: SparkSession, requests: DataFrame, users: DataFrame, twe
     """Apply all deletion requests and write tweets, postings, then users.
 
     The removed set is written first and read back, so every later step
-    removes exactly the same users.  Returns the per-request report.
+    removes exactly the same users.  The ids of removed posts are written
+    too; with ``postings`` given, the new index is it minus those posts.
+    Returns the per-request report.
     """
     removed = removed_users(requests, users)
     removed.write.mode("overwrite").parquet(f"{out_dir}/removed_users.parquet")
     gone = spark.read.parquet(f"{out_dir}/removed_users.parquet").select("user_id")
     report = deletion_report(requests, users, tweets)
     report.write.mode("overwrite").parquet(f"{out_dir}/deletion_report.parquet")
+    removed_posts = tweets.join(gone, "user_id", "left_semi").select(F.col("id").alias("tweet_id"))
+    removed_posts.write.mode("overwrite").parquet(f"{out_dir}/removed_posts.parquet")
     kept_tweets = tweets.join(gone, "user_id", "left_anti").select(*TWEET_COLUMNS)
     write_table(kept_tweets, out_dir, "tweets")
-    stored = read_table(spark, out_dir, "tweets")
-    if postings is None:
-        next_postings = build_postings(stored)
-    else:
-        next_postings = postings.join(
-            stored.select(F.col("id").alias("tweet_id")), "tweet_id", "left_semi"
-        )
-    write_table(next_postings, out_dir, "postings")
+    if postings is not None:
+        # Postings of removed posts go; all others are untouched.  Without an
+        # index at hand the removed post ids are the index's update.
+        dropped = spark.read.parquet(f"{out_dir}/removed_posts.parquet")
+        write_table(postings.join(dropped, "tweet_id", "left_anti"), out_dir, "postings")
     kept_users = users.join(gone.withColumnRenamed("user_id", "id"), "id", "left_anti").select(*USER_COLUMNS)
     write_table(kept_users, out_dir, "users")
     return spark.read.parquet(f"{out_dir}/deletion_report.parquet")
@@ -235,7 +236,6 @@ def search_index_update(spark: SparkSession, users: DataFrame, tweets: DataFrame
     The starting index is built once; the sync appends postings of added
     posts and the deletion anti-joins away postings of removed posts.
     """
-    from feedspark.operators.index import build_postings
     from feedspark.plans.sync import run_sync_cycle
 
     base = f"{out_dir}/start"

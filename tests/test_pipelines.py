@@ -89,7 +89,8 @@ def test_stream_dedup_emits_each_new_post_once(spark, sf001, scratch):
 
 def test_delete_users_cascades(spark, sf001, scratch):
     t = _tables(spark, sf001)
-    report = maintain.delete_users(spark, t["registration_requests"], t["users"], t["tweets"], scratch)
+    report = maintain.delete_users(spark, t["registration_requests"], t["users"], t["tweets"], scratch,
+                                   postings=build_postings(t["tweets"]))
     users = read_table(spark, scratch, "users")
     tweets = read_table(spark, scratch, "tweets")
     postings = read_table(spark, scratch, "postings")
