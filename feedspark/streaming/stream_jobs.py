@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,13 +77,15 @@ def sync_batch(spark: SparkSession, batch: DataFrame, batch_id: int, users: Data
                tweets: DataFrame, out_dir: str) -> None:
     """One micro-batch: store posts, then postings, then cursor moves."""
     stored = stored_posts(spark, tweets, out_dir, before=batch_id)
-    posts = incoming_posts(batch, users)
+    # Parsed once for both the insert and the cursors; released at the end.
+    posts = incoming_posts(batch, users).persist(StorageLevel.MEMORY_AND_DISK)
     added = insert_posts(stored, posts)
     added_dir = _batch_dir(out_dir, "added", batch_id)
     added.write.mode("overwrite").parquet(added_dir)
     written = spark.read.schema(schemas.TWEETS).parquet(added_dir)
     build_postings(written).write.mode("overwrite").parquet(_batch_dir(out_dir, "postings_added", batch_id))
     sync_cursors(posts).write.mode("overwrite").parquet(_batch_dir(out_dir, "cursors", batch_id))
+    posts.unpersist()
 
 
 def stream_sync(spark: SparkSession, responses_path: str, users: DataFrame, tweets: DataFrame,
