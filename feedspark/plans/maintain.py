@@ -203,7 +203,10 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def set_visibility_job(spark: SparkSession, base: str) -> DataFrame:
-    return set_visibility(_t(spark, base, "tweets"), _t(spark, base, "visibility_changes")).select("id", "hidden")
+    """Write the moderated tweets table (postings are not touched)."""
+    out = new_run_dir(spark, "visibility")
+    write_table(set_visibility(_t(spark, base, "tweets"), _t(spark, base, "visibility_changes")), out, "tweets")
+    return read_table(spark, out, "tweets").select("id", "hidden")
 
 
 def apply_visibility_changes_job(spark: SparkSession, base: str) -> DataFrame:
