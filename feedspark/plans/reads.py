@@ -268,7 +268,7 @@ DEFAULT_WORDS = "the of"
 DEFAULT_PHRASE = "of the"
 DEFAULT_PREFIX = "sign"
 DEFAULT_TAG = "rust"
-DEFAULT_URL = "https://ulka60.test/twtxt.txt"
+DEFAULT_URL = "http://tilde.sandfen.example/~tamsin_fen/twtxt.txt"
 DEFAULT_USER_TERM = "_o"
 
 
