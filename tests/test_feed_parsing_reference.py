@@ -64,3 +64,32 @@ def test_parse_feeds_matches_plain_reading(spark, data_root):
         base = os.path.join(data_root, folder)
         got = {tuple(r) for r in parse_feeds(read_table(spark, base, "responses")).collect()}
         assert got == expected(base)
+
+
+def test_dedup_insert_and_cursors_match_plain_reading(spark, sf001):
+    from feedspark.plans import sync
+
+    posts = expected(sf001)
+    first, copies = {}, {}
+    for fetch_id, user_id, line_no, ns, body in posts:
+        key = (user_id, ns, body)
+        first[key] = min(first.get(key, (fetch_id, line_no)), (fetch_id, line_no))
+        copies[key] = copies.get(key, 0) + 1
+    got = {(r["user_id"], r["dt_ns"], r["body"]): ((r["first_fetch_id"], r["first_line_no"]), r["copies"])
+           for r in sync.dedup_tweets_job(spark, sf001).collect()}
+    assert got == {k: (first[k], copies[k]) for k in first}
+
+    con = duckdb.connect()
+    stored = set(con.sql(f"SELECT user_id, dt_ns, body FROM '{sf001}/tweets.parquet'").fetchall())
+    added = {(r["user_id"], r["dt_ns"], r["body"]) for r in sync.insert_tweets_job(spark, sf001).collect()}
+    assert added == set(first) - stored
+
+    fetched = dict(con.sql(f"SELECT DISTINCT fetch_id, fetched_ns FROM '{sf001}/responses.parquet'").fetchall())
+    users = dict(con.sql(f"SELECT id, last_sync_ns FROM '{sf001}/users.parquet'").fetchall())
+    moved = {}
+    for fetch_id, user_id, *_ in posts:
+        if user_id in users:
+            moved[user_id] = max(moved.get(user_id, fetched[fetch_id]), fetched[fetch_id])
+    want = {uid: moved.get(uid, cur) for uid, cur in users.items()}
+    got_cursors = {r["id"]: r["last_sync_ns"] for r in sync.update_sync_times_job(spark, sf001).collect()}
+    assert got_cursors == want
