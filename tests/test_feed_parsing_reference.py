@@ -93,3 +93,31 @@ def test_dedup_insert_and_cursors_match_plain_reading(spark, sf001):
     want = {uid: moved.get(uid, cur) for uid, cur in users.items()}
     got_cursors = {r["id"]: r["last_sync_ns"] for r in sync.update_sync_times_job(spark, sf001).collect()}
     assert got_cursors == want
+
+
+def test_feed_health_matches_plain_reading(spark, sf001):
+    from feedspark.plans import reads
+
+    con = duckdb.connect()
+    fetches = con.sql(f"SELECT DISTINCT ON (fetch_id) fetch_id, user_id, status, content_type, fetched_ns "
+                      f"FROM '{sf001}/responses.parquet'").fetchall()
+    per_user = {}
+    for fetch_id, user_id, status, ctype, fetched_ns in fetches:
+        if status == 304:
+            outcome = "unchanged"
+        elif status == 200 and ctype is not None and "text/plain" in ctype:
+            outcome = "parsed"
+        else:
+            outcome = "error"
+        per_user.setdefault(user_id, []).append((fetched_ns, fetch_id, outcome))
+    posts = {}
+    for _, user_id, *_ in expected(sf001):
+        posts[user_id] = posts.get(user_id, 0) + 1
+    want = {}
+    for uid, items in per_user.items():
+        outcomes = [o for *_, o in items]
+        last = max(items)
+        want[uid] = (len(items), outcomes.count("parsed"), outcomes.count("unchanged"), outcomes.count("error"),
+                     posts.get(uid, 0), last[0], last[2])
+    got = {r["user_id"]: tuple(r)[1:] for r in reads.feed_health_job(spark, sf001).collect()}
+    assert got == want
