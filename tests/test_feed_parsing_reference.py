@@ -121,3 +121,36 @@ def test_feed_health_matches_plain_reading(spark, sf001):
                      posts.get(uid, 0), last[0], last[2])
     got = {r["user_id"]: tuple(r)[1:] for r in reads.feed_health_job(spark, sf001).collect()}
     assert got == want
+
+
+def _lines(base, usable_only):
+    con = duckdb.connect()
+    where = "WHERE status = 200 AND content_type LIKE '%text/plain%'" if usable_only else "WHERE content IS NOT NULL"
+    rows = con.sql(f"SELECT DISTINCT ON (fetch_id) fetch_id, content FROM '{base}/responses.parquet' {where}").fetchall()
+    for fetch_id, content in rows:
+        for line_no, raw in enumerate((content or "").split("\n")):
+            line = raw.strip(SPACE)
+            if line and not line.startswith("#"):
+                yield fetch_id, line_no, line
+
+
+def test_timestamps_rejects_and_lookups_match_plain_reading(spark, sf001):
+    from feedspark.plans import reads, sync
+
+    texts = {line.partition("\t")[0] for _, _, line in _lines(sf001, False)}
+    got = {r["ts_text"]: r["dt_ns"] for r in sync.parse_timestamps_job(spark, sf001).collect()}
+    assert got == {t: to_ns(t) for t in texts}
+
+    rejects = {(f, n, line, "bad_timestamp") for f, n, line in _lines(sf001, True)
+               if to_ns(line.partition("\t")[0]) is None}
+    assert {tuple(r) for r in sync.feed_line_rejects_job(spark, sf001).collect()} == rejects
+
+    con = duckdb.connect()
+    users = {url: (uid, nick) for uid, url, nick in con.sql(f"SELECT id, url, nick FROM '{sf001}/users.parquet'").fetchall()}
+    urls = [u for (u,) in con.sql(f"SELECT DISTINCT url FROM '{sf001}/responses.parquet'").fetchall()]
+    want = {}
+    for url in urls:
+        hit = users.get(url.strip(SPACE)) if url.strip(SPACE) else None
+        want[url] = (hit is not None, hit[0] if hit else None, hit[1] if hit else None)
+    got_lookup = {r["url"]: (r["found"], r["id"], r["nick"]) for r in reads.lookup_user_job(spark, sf001).collect()}
+    assert got_lookup == want
