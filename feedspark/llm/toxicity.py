@@ -115,27 +115,37 @@ def fit(labelled: DataFrame, training: Training = Training(), id_col: str = "doc
     smooth = (counts[:, best] + training.smoothing) / (size[:, None] + 2 * training.smoothing)
     ratio = np.concatenate([[0.0], np.log(smooth[1] / smooth[0])])
 
-    x, y = np.zeros((int(size.sum()), len(ratio)), dtype=np.float32), np.zeros(int(size.sum()))
-    for i, row in enumerate(rows.toLocalIterator()):
-        x[i, slot[np.frombuffer(row["grams"], dtype="<u4")]] = 1
-        y[i] = row["label"]
-    x *= ratio.astype(np.float32)
-    weight, bias = _regression(x, y, bias, training)
+    # Few texts hold many of the features, so only what they hold is kept.
+    held, label = [], []
+    for row in rows.toLocalIterator():
+        features = slot[np.frombuffer(row["grams"], dtype="<u4")]
+        held.append(np.unique(features[features > 0]))
+        label.append(row["label"])
+    weight, bias = _regression(held, np.array(label, dtype=float), ratio, bias, training)
     return Model(slot, weight * ratio, bias)
 
 
-def _regression(x: np.ndarray, y: np.ndarray, bias: float, training: Training) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression, by accelerated gradient descent."""
-    weight = ahead = np.zeros(x.shape[1])
-    direction = np.ones(x.shape[1], dtype=np.float32)
+def _regression(held: list[np.ndarray], y: np.ndarray, ratio: np.ndarray, bias: float, training: Training) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression, by accelerated gradient descent.
+
+    Text i has the value ``ratio[f]`` for each feature f in ``held[i]``, else 0.
+    """
+    text = np.repeat(np.arange(len(held)), [len(h) for h in held])
+    feature = np.concatenate([np.empty(0, np.int64), *held]).astype(np.int64)
+    value = ratio[feature]
+    along = lambda weight: np.bincount(text, value * weight[feature], minlength=len(y))
+    back = lambda error: np.bincount(feature, value * error[text], minlength=len(ratio))
+
+    weight = ahead = np.zeros(len(ratio))
+    direction = np.ones(len(ratio))
     for _ in range(12):  # power iteration: the largest curvature bounds the step
-        direction = x.T @ (x @ direction)
+        direction = back(along(direction))
         direction /= np.linalg.norm(direction) or 1
-    step = 1 / (0.25 * float(np.linalg.norm(x @ direction)) ** 2 / len(y) * 1.1 + 0.25 + training.penalty)
+    step = 1 / (0.25 * float(np.linalg.norm(along(direction))) ** 2 / len(y) * 1.1 + 0.25 + training.penalty)
     bias_ahead = bias
     for k in range(training.steps):
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead.astype(np.float32) + bias_ahead, -30, 30))) - y
-        new = ahead - step * (x.T @ error.astype(np.float32) / len(y) + training.penalty * ahead)
+        error = 1 / (1 + np.exp(-np.clip(along(ahead) + bias_ahead, -30, 30))) - y
+        new = ahead - step * (back(error) / len(y) + training.penalty * ahead)
         new_bias = bias_ahead - step * error.mean()
         momentum = k / (k + 3)
         ahead, bias_ahead = new + momentum * (new - weight), new_bias + momentum * (new_bias - bias)
