@@ -84,6 +84,34 @@ def _features(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(run, "label int, grams binary")
 
 
+def _counts(features: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How many texts of each label hold each bucket, and how many there are; tasks send sums."""
+    def run(batches):
+        counts, size = np.zeros((2, BUCKETS), dtype=np.uint32), np.zeros(2, dtype=np.uint32)
+        for batch in batches:
+            for label, grams in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                counts[label, np.frombuffer(grams, dtype="<u4")] += 1
+                size[label] += 1
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (counts, size)], ["counts", "size"])
+
+    counts, size = np.zeros((2, BUCKETS)), np.zeros(2)
+    for row in features.mapInArrow(run, "counts binary, size binary").toLocalIterator():
+        counts += np.frombuffer(row["counts"], dtype=np.uint32).reshape(2, BUCKETS)
+        size += np.frombuffer(row["size"], dtype=np.uint32)
+    return counts, size
+
+
+def _chosen(features: DataFrame, slot: np.ndarray) -> DataFrame:
+    """``label`` and ``held``, the features in ``slot`` that each text holds."""
+    def run(batches):
+        for batch in batches:
+            found = [slot[np.frombuffer(g, dtype="<u4")] for g in batch.column(1).to_pylist()]
+            held = [np.unique(f[f > 0]).tobytes() for f in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(held, pa.binary())], ["label", "held"])
+
+    return features.mapInArrow(run, "label int, held binary")
+
+
 def fit(labelled: DataFrame, training: Training = Training(), id_col: str = "doc_id",
         text_col: str = "text", label_col: str = "toxic") -> Model:
     """Fit the classifier on rows with label 1 (toxic) or 0; other labels are ignored.
@@ -97,11 +125,7 @@ def fit(labelled: DataFrame, training: Training = Training(), id_col: str = "doc
     sample = known.where(F.xxhash64(id_col) <= F.lit(last)).select(F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"))
     rows = stored(_features(sample), "toxicity-sample")
 
-    # Two passes over the sample, a partition at a time: counts, then the chosen features.
-    counts, size = np.zeros((2, BUCKETS)), np.zeros(2)
-    for row in rows.toLocalIterator():
-        counts[row["label"], np.frombuffer(row["grams"], dtype="<u4")] += 1
-        size[row["label"]] += 1
+    counts, size = _counts(rows)
     bias = float(np.log((size[1] + 0.5) / (size[0] + 0.5)))
     slot = np.zeros(BUCKETS, dtype=np.uint16)
     if not size.all():
@@ -115,11 +139,9 @@ def fit(labelled: DataFrame, training: Training = Training(), id_col: str = "doc
     smooth = (counts[:, best] + training.smoothing) / (size[:, None] + 2 * training.smoothing)
     ratio = np.concatenate([[0.0], np.log(smooth[1] / smooth[0])])
 
-    # Few texts hold many of the features, so only what they hold is kept.
     held, label = [], []
-    for row in rows.toLocalIterator():
-        features = slot[np.frombuffer(row["grams"], dtype="<u4")]
-        held.append(np.unique(features[features > 0]))
+    for row in _chosen(rows, slot).toLocalIterator():
+        held.append(np.frombuffer(row["held"], dtype=np.uint16))
         label.append(row["label"])
     weight, bias = _regression(held, np.array(label, dtype=float), ratio, bias, training)
     return Model(slot, weight * ratio, bias)
