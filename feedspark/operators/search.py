@@ -106,19 +106,20 @@ def _boolean(toks: Column, qa: Column, op: str, qb: Column) -> Column:
 
 
 def near(a: str, b: str, n: int = 10) -> Column:
-    """Some occurrence of a and of b, at different positions, with at most
-    ``n`` tokens between them, in either order."""
-    ta, tb = F.get(query_tokens(a), 0), F.get(query_tokens(b), 0)
+    """Some occurrence of a and of b that do not overlap, with at most ``n``
+    tokens between them, in either order.  Several words are a phrase."""
+    ta, tb = query_tokens(a), query_tokens(b)
     return _bind(lambda toks, _: _near(toks, ta, tb, n))
 
 
 def _near(toks: Column, ta: Column, tb: Column, n: int) -> Column:
     idx = F.sequence(F.lit(0), F.greatest(F.size(toks) - 1, F.lit(0)))
-    pos_a = F.filter(idx, lambda i: F.get(toks, i) == ta)
-    pos_b = F.filter(idx, lambda j: F.get(toks, j) == tb)
+    starts = lambda phrase: F.filter(idx, lambda i: F.slice(toks, i + 1, F.size(phrase)) == phrase)
+    pos_a, pos_b = starts(ta), starts(tb)
+    follows = lambda i, phrase, j: (j - i - F.size(phrase)).between(0, n)
     return (
-        (F.size(toks) > 0) & ta.isNotNull() & tb.isNotNull()
-        & F.exists(pos_a, lambda i: F.exists(pos_b, lambda j: (j != i) & (F.abs(i - j) - 1 <= n)))
+        (F.size(toks) > 0) & (F.size(ta) > 0) & (F.size(tb) > 0)
+        & F.exists(pos_a, lambda i: F.exists(pos_b, lambda j: follows(i, ta, j) | follows(j, tb, i)))
     )
 
 

@@ -55,6 +55,9 @@ def _fields(e: Column) -> Column:
     )
 
 
+END_OF_PAYLOAD = "end of payload"
+
+
 def parse_user_json(requests: DataFrame) -> DataFrame:
     """Registration (one object) and deletion (array of objects) bodies to records.
 
@@ -63,7 +66,10 @@ def parse_user_json(requests: DataFrame) -> DataFrame:
     ``datetime_added`` or an empty deletion list give a single ``ok = false``
     row with item 0.  Decoding uses Spark's VARIANT type, so no per-row Python.
     """
-    v = F.try_parse_json(F.col("payload"))
+    # The parser stops behind the first value, so a mark behind the payload tells whether that was all.
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{END_OF_PAYLOAD}"]'))), "$", "array<variant>")
+    ended = (F.size(whole) == 2) & (F.try_variant_get(F.get(whole, 1), "$", "string") == END_OF_PAYLOAD)
+    v = F.when(ended, F.get(whole, 0))
     arr = F.try_variant_get(v, "$", "array<variant>")
     elems = F.when(F.col("kind") == "register", F.when(v.isNotNull(), F.array(v))).otherwise(arr)
     staged = requests.select(

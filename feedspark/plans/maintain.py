@@ -222,9 +222,12 @@ def tweets_by_feed_urls_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delete_users_job(spark: SparkSession, base: str) -> DataFrame:
+    """Apply the deletion requests to the tables and to the index of their posts."""
+    out_dir, tweets = new_run_dir(spark, "deletion"), _t(spark, base, "tweets")
+    write_table(build_postings(tweets), f"{out_dir}/before", "postings")
     return delete_users(
-        spark, _t(spark, base, "registration_requests"), _t(spark, base, "users"), _t(spark, base, "tweets"),
-        new_run_dir(spark, "deletion"),
+        spark, _t(spark, base, "registration_requests"), _t(spark, base, "users"), tweets,
+        out_dir, postings=read_table(spark, f"{out_dir}/before", "postings"),
     )
 
 

@@ -57,3 +57,21 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     path = os.path.join(checkpoint_root(spark), "feedspark-runs", f"{label}-{uuid.uuid4().hex}")
     return path
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it names it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any storage that Spark reads."""
+    files, found = _file_system(spark, path)
+    return files.exists(found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any storage that Spark reads."""
+    files, found = _file_system(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isDirectory()

@@ -29,8 +29,6 @@ from feedspark.functions.urls import hostname, with_fetchable, with_url_parts
 
 USER_AGENT = "feedspark/0.1 (feed registry)"
 TIMEOUT_SECONDS = 5.0
-# Largest feed body kept, in bytes; longer answers are an error.
-MAX_BYTES = 16 * 1024 * 1024
 
 RESPONSE_COLUMNS = [f.name for f in schemas.RESPONSES.fields]
 
@@ -51,9 +49,8 @@ def http_date(ns: int) -> str | None:
 class HttpTransport:
     """Plain HTTP(S) with a conditional GET, a User-Agent and a timeout."""
 
-    def __init__(self, timeout: float = TIMEOUT_SECONDS, max_bytes: int = MAX_BYTES):
+    def __init__(self, timeout: float = TIMEOUT_SECONDS):
         self.timeout = timeout
-        self.max_bytes = max_bytes
 
     def fetch(self, request: pd.Series):
         headers = {"User-Agent": USER_AGENT}
@@ -63,10 +60,7 @@ class HttpTransport:
         req = urllib.request.Request(request["url"], headers=headers)
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                body = resp.read(self.max_bytes + 1)
-                if len(body) > self.max_bytes:
-                    return None, resp.headers.get("Content-Type"), None, "feed larger than the byte cap"
-                return resp.status, resp.headers.get("Content-Type"), body.decode("utf-8", "replace"), None
+                return resp.status, resp.headers.get("Content-Type"), resp.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as err:
             return err.code, err.headers.get("Content-Type") if err.headers else None, None, None
         except Exception as err:
@@ -83,17 +77,18 @@ def plan_fetches(users: DataFrame) -> DataFrame:
 
 
 def fetch_feeds(requests: DataFrame, transport: Transport, fetched_ns_base: int,
-                partitions: int | None = None, per_host: int = 4) -> DataFrame:
+                partitions: int | None = None, per_host: int = 4, first_id: int = 0) -> DataFrame:
     """Run every request through ``transport`` on the executors.
 
     ``requests`` comes from :func:`plan_fetches`; extra columns are passed
-    to the transport untouched.  ``fetch_id`` is unique per landed row and
-    ``fetched_ns`` is ``fetched_ns_base`` plus the task's elapsed time.
+    to the transport untouched.  ``fetch_id`` is unique per landed row,
+    counted from ``first_id``: pass one above every id landed before.
+        ``fetched_ns`` is ``fetched_ns_base`` plus the task's elapsed time.
     """
     n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     salted = requests.withColumn("_salt", F.pmod(F.xxhash64("url"), F.lit(per_host)))
     spread = salted.repartition(n, "host", "_salt").drop("_salt").withColumn(
-        "fetch_id", F.monotonically_increasing_id()
+        "fetch_id", F.monotonically_increasing_id() + F.lit(first_id)
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,14 +96,14 @@ def fetch_feeds(requests: DataFrame, transport: Transport, fetched_ns_base: int,
 
         start = time.monotonic_ns()
         for batch in batches:
-            rows = []
             for _, req in batch.iterrows():
                 status, ctype, content, error = transport.fetch(req)
-                rows.append({
+                # One answer at a time: feeds can be large.
+                row = {
                     "fetch_id": int(req["fetch_id"]), "user_id": int(req["user_id"]), "url": req["url"],
                     "status": status, "content_type": ctype, "content": content, "error": error,
                     "fetched_ns": fetched_ns_base + (time.monotonic_ns() - start),
-                })
-            yield pd.DataFrame(rows, columns=RESPONSE_COLUMNS).astype({"status": "Int32"})
+                }
+                yield pd.DataFrame([row], columns=RESPONSE_COLUMNS).astype({"status": "Int32"})
 
     return spread.mapInPandas(run, schemas.RESPONSES)

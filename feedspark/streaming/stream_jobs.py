@@ -30,7 +30,7 @@ from feedspark.operators.posts import POST_KEY, TWEET_COLUMNS, insert_posts
 from feedspark.functions.times import parse_rfc3339_ns
 from feedspark.operators.users import USER_COLUMNS, update_sync_times
 from feedspark.plans.sync import incoming_posts, sync_cursors
-from feedspark.session import new_run_dir
+from feedspark.session import is_folder, new_run_dir, path_exists
 from feedspark.sources.tables import read_table, table_path
 
 # The example poll interval of a registry: one sync per hour.
@@ -46,14 +46,14 @@ def read_response_stream(spark: SparkSession, path: str, max_files_per_trigger:
     reader = spark.readStream.schema(schemas.RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _read_batches(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame | None:
-    if not os.path.exists(path):
+    if not path_exists(spark, path):
         return None
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     df = spark.read.schema(with_batch).parquet(path)
