@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedspark.llm.components import connected
-from feedspark.llm.tables import read_corpus, stored
+from feedspark.llm.tables import fresh_name, read_corpus, stored
 from feedspark.llm.tokens import Recent
 
 #: Shingles that are sent together, and that one tile of a large group holds.
@@ -303,9 +303,17 @@ def similar_documents_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component: that with the smallest id.
+    """``docs`` with one row of each near-duplicate component: that with the smallest id.
 
-    Of rows that share an id, all stay or go.
+    Rows are told apart by a number of their own, so ids may repeat or be
+    null.  A row without an id only stays if its whole component has none.
     """
-    found = similar_texts(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(sized(stored(found, "duplicates")), "doc_id", "left_anti").select(*docs.columns)
+    row = fresh_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    linked = similar_texts(numbered, row).where(F.col("component_id") != F.col(row)).select(row, "component_id")
+    linked = stored(linked, "linked")
+    members = stored(linked.unionByName(linked.select(F.col("component_id").alias(row), "component_id").distinct()), "members")
+    ids = numbered.select(row, F.col("doc_id").alias("id")).join(sized(members), row)
+    first = ids.groupBy("component_id").agg(F.min(F.struct(F.isnull("id"), "id", row)).alias("first"))
+    removed = members.join(first.select(F.col("first")[row].alias(row)), row, "left_anti").select(row)
+    return numbered.join(sized(stored(removed, "duplicates")), row, "left_anti").select(*docs.columns)
