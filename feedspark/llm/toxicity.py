@@ -8,6 +8,7 @@ ratio could be chance are left out, so that long texts do not gather noise.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,14 +39,19 @@ class Training:
 
 @dataclass(frozen=True)
 class Model:
-    """``slot`` gives each bucket's feature (0: none); ``weight`` belongs to the features."""
+    """``slot`` gives each bucket's feature (0: none); ``weight`` belongs to the features.
+
+    Without a ``bias`` nothing is known about any text.
+    """
 
     slot: np.ndarray
     weight: np.ndarray
-    bias: float
+    bias: float | None
 
-    def score(self, text: str | None) -> float:
-        """The chance that ``text`` is toxic, 0 to 1."""
+    def score(self, text: str | None) -> float | None:
+        """The chance that ``text`` is toxic, 0 to 1; null if unknown."""
+        if self.bias is None:
+            return None
         there = np.zeros(len(self.weight), dtype=bool)
         for buckets in ngrams(text):
             there[self.slot[buckets]] = True
@@ -117,7 +123,8 @@ def fit(labelled: DataFrame, training: Training = Training(), id_col: str = "doc
     """Fit the classifier on rows with label 1 (toxic) or 0; other labels are ignored.
 
     No more than ``training.sample`` rows are used, however many there are.
-    Without rows of both labels, every text gets the share of toxic rows.
+    Without rows of both labels there is nothing to tell texts apart by: a
+    warning says so, and every score is null.
     """
     known = labelled.where(F.col(label_col).isin(0, 1))
     chosen = known.select(F.xxhash64(id_col).alias("order"), F.col(id_col).alias("id")).orderBy("order", "id").limit(training.sample)
@@ -126,10 +133,11 @@ def fit(labelled: DataFrame, training: Training = Training(), id_col: str = "doc
     rows = stored(_features(sample), "toxicity-sample")
 
     counts, size = _counts(rows)
-    bias = float(np.log((size[1] + 0.5) / (size[0] + 0.5)))
     slot = np.zeros(BUCKETS, dtype=np.uint16)
     if not size.all():
-        return Model(slot, np.zeros(1), bias)
+        warnings.warn(f"toxicity is unknown: {size[1]:.0f} toxic and {size[0]:.0f} other texts to learn from", stacklevel=2)
+        return Model(slot, np.zeros(1), None)
+    bias = float(np.log((size[1] + 0.5) / (size[0] + 0.5)))
     share = counts / size[:, None]
     pooled = (counts.sum(axis=0) + 1) / (size.sum() + 2)
     deviation = np.abs(share[1] - share[0]) / np.sqrt(pooled * (1 - pooled) * (1 / size).sum())
@@ -211,7 +219,7 @@ def model_of(spark: SparkSession, base: str) -> Model:
 
 
 def scored_documents_job(spark: SparkSession, base: str) -> DataFrame:
-    """The toxicity of every row of ``documents``."""
+    """The toxicity of every row of ``documents``; score and prediction are null if unknown."""
     docs = read_corpus(spark, base, "documents").select("doc_id", "text")
     scored = score(docs, model_of(spark, base))
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
@@ -219,5 +227,6 @@ def scored_documents_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def harmless_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The rows of ``docs`` that are not toxic."""
-    return score(docs, model_of(spark, base), name="toxicity").where(F.col("toxicity") < THRESHOLD).select(*docs.columns)
+    """The rows of ``docs`` that are not known to be toxic."""
+    scored = score(docs, model_of(spark, base), name="toxicity")
+    return scored.where(F.coalesce(F.col("toxicity") < THRESHOLD, F.lit(True))).select(*docs.columns)
