@@ -34,6 +34,13 @@ class Rule:
     least: int = 1
 
 
+#: A key's text after its first line: up to its last line, or where that is missing, over its header fields and lines of base64.
+#: Lines may be quoted or escaped, as in source code.  Possessive loops keep long texts from filling the stack.
+KEY_BODY = (
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:[\x20\t\r\n]*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    r"""(?:(?:[\x20\t\r\n\\"'+,>#*]*+[A-Za-z0-9+/=]{16,}+)++(?:[\x20\t\r\n\\"'+,>#*]++[A-Za-z0-9+/=]++(?![^\r\n\\"']))?+)?+)"""
+)
 BASE_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
@@ -41,7 +48,7 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
     Rule("code_host_token", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
