@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import zlib
+from collections import Counter
 from dataclasses import dataclass, field
 from itertools import count
 
@@ -177,7 +178,10 @@ def _read(store: DataFrame, value: T.DataType, arrow: pa.DataType, wanted: list
         for batch in batches:
             for row in range(batch.num_rows):
                 shard = batch.slice(row, 1).to_pylist()[0]
-                keys = shard["keys"] if wanted is None else [k for k in wanted if shard["first_key"] <= k <= shard["last_key"]]
+                keys = shard["keys"]
+                if wanted is not None:
+                    held = Counter(keys)
+                    keys = [k for k in wanted for _ in range(held[k])]
                 found = [(i, k, v) for i, (k, v) in enumerate(zip(keys, look_up(shard, named(keys)), strict=True)) if v is not None]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([shard["part"]] * len(found), pa.int64()), pa.array([shard["number"]] * len(found), pa.int64()),
@@ -192,10 +196,12 @@ def fetch(spark: SparkSession, path: str, keys: list) -> DataFrame:
     """``key``, ``n_tokens`` and ``ids`` of the documents under ``keys``; unknown and null keys give no row.
 
     Only shards whose key range holds a wanted key are read.  Of a repeated
-    key, the first document of each shard comes.
+    key, every document comes.
     """
     store, keys = spark.read.parquet(path), sorted({k for k in keys if k is not None})
-    near = F.exists(F.array(*map(F.lit, keys)), lambda k: k.between(F.col("first_key"), F.col("last_key"))) if keys else F.lit(False)
+    # Null keys come first, so a shard that begins with one has no lower end.
+    inside = lambda k: (F.isnull("first_key") | (k >= F.col("first_key"))) & (k <= F.col("last_key"))
+    near = F.exists(F.array(*map(F.lit, keys)), inside) if keys else F.lit(False)
     found = _read(store.where(near), T.BinaryType(), pa.binary(), keys, lambda ids: ids)
     return found.select("key", "n_tokens", F.col("value").alias("ids"))
 
