@@ -15,10 +15,10 @@ block, however frequent it is, and all of one phrase arrive together.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,30 +37,31 @@ BLOCK_BYTES = 8 << 20
 PLACE_BYTES = 16 << 20
 
 
-def words_of(text: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of UTF-8 ``text`` with A-Z in lower case, their positions, and the number of their piece."""
+def words_of(text: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The words of UTF-8 ``text`` with A-Z in lower case, and the number of the piece that each stands in."""
     data = np.frombuffer(text.lower().translate(SEPARATED), np.uint8)
     inside = (data != 0x20) & (data != CUT)
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
     words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
-    return words, starts, np.cumsum(data == CUT)[starts]
+    return words, np.searchsorted(np.flatnonzero(data == CUT), starts).astype(np.int32)
 
 
 def sorted_phrases(keys: list[np.ndarray], weights: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """One pointer and the summed weight of each distinct phrase that weighs at least ``least``.
 
     ``keys[d][i]`` is word ``d`` of phrase ``i``.  All open partitions are
-    split at the same time, each by a pivot of its own.
+    split at the same time, each by a random pivot of its own.
     """
+    random = np.random.default_rng(0)
     pointers, sizes = np.arange(len(weights)), np.array([len(weights)])
     for key in keys:
         open_pointers, open_sizes, equal = pointers, sizes[sizes > 0], []
         while len(open_pointers):
             starts = np.cumsum(open_sizes) - open_sizes
             words, heavy = key[open_pointers], weights[open_pointers]
-            pivots = np.repeat(words[starts + open_sizes // 2], open_sizes)
+            pivots = np.repeat(words[starts + random.integers(open_sizes)], open_sizes)
             sides = []
             for side in (words < pivots, words == pivots, words > pivots):
                 counts = np.add.reduceat(side, starts, dtype=np.int64)
@@ -75,35 +76,87 @@ def sorted_phrases(keys: list[np.ndarray], weights: np.ndarray, least: int) -> t
     return pointers[starts], np.add.reduceat(weights[pointers], starts)
 
 
-def merged_phrases(words: pa.Array, piece: np.ndarray, longest: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For each length: the words' table, and the distinct phrases (as rows of word numbers) with their counts."""
-    table = words.dictionary_encode()
-    code, n = table.indices.to_numpy().astype(np.int64), len(table.dictionary)
+def equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the distinct keys in order: each key's number, where each number first occurs, and how often."""
+    bits = len(keys).bit_length()
+    if len(keys) and int(keys.max()) < 1 << (63 - bits):
+        order = np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)  # much faster than argsort
+    else:
+        order = np.argsort(keys, kind="stable")
+    new = np.diff(keys[order], prepend=-1) != 0
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return numbers, order[new], np.diff(np.flatnonzero(new), append=len(keys))
+
+
+def merged_phrases(code: np.ndarray, n: int, piece: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length the distinct phrases, as a row of word numbers below ``n`` for each position, and their counts."""
     prefix = np.zeros(len(code), np.int64)
     for length in range(1, longest + 1):
-        last = len(code) - length + 1
-        if last <= 0:
-            return
-        whole = piece[:last] == piece[length - 1:]
-        at = np.flatnonzero(whole)
-        _, first, prefix_at, counts = np.unique(prefix[at] * n + code[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
-        prefix = np.zeros(len(code), np.int64)
-        prefix[at] = prefix_at
-        yield table.dictionary, np.stack([code[at[first] + k] for k in range(length)], axis=1), counts
-
-
-def _places(hashes: np.ndarray, rows: np.ndarray, places: int) -> np.ndarray:
+        at = np.flatnonzero(piece[:len(piece) - length + 1] == piece[length - 1:])
+        numbers, first, counts = equal_runs(prefix[at] * n + code[at + length - 1])
+        prefix[at] = numbers
+        yield np.stack([code[at[first] + k] for k in range(length)]), counts.astype(np.int32)
+
+
+def places_of(hashes: np.ndarray, phrases: np.ndarray, places: int) -> np.ndarray:
     """Where each phrase goes, decided by all of its words."""
-    mixed = np.zeros(len(rows), np.uint64)
-    for column in rows.T:
+    mixed = np.zeros(phrases.shape[1], np.uint64)
+    for column in phrases:
         mixed = (mixed ^ hashes[column]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
     return (mixed % np.uint64(places)).astype(np.int64)
 
 
-def _word_hashes(words: pa.Array) -> np.ndarray:
-    """A number for each word that is the same in every task."""
-    return pd.util.hash_array(np.array(words.to_pylist() + [b""], dtype=object))[:-1]
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit integers with their first bytes together, then their second ones and so on, so that they compress."""
+    return np.ascontiguousarray(numbers.astype("<i4").reshape(-1, 1).view(np.uint8).T).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The integers that :func:`packed` got, in one row."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
+def sent_phrases(text: bytes, longest: int, places: int) -> Iterator[tuple[int, bytes, list[int], bytes, bytes]]:
+    """The merged phrases of a text for each place: their words, how many there are of each length, word numbers and counts."""
+    words, piece = words_of(text)
+    table = words.dictionary_encode()
+    spelled = table.dictionary.to_numpy(zero_copy_only=False)
+    n = len(spelled)
+    hashes = np.array([zlib.crc32(w) for w in spelled], np.uint64)
+    lengths = []
+    for phrases, counts in merged_phrases(table.indices.to_numpy(), n, piece, longest):
+        place = places_of(hashes, phrases, places)
+        order = np.argsort(place.astype(np.int16) if places < 1 << 15 else place, kind="stable")
+        lengths.append((np.take(phrases, order, axis=1), counts[order], np.searchsorted(place[order], np.arange(places + 1))))
+    place = np.flatnonzero(sum(np.diff(bounds) for *_, bounds in lengths))
+    number = np.zeros(n, np.int32)
+    for k in place.tolist():
+        slices = [(phrases[:, b[k]:b[k + 1]].ravel(), counts[b[k]:b[k + 1]]) for phrases, counts, b in lengths]
+        used = np.zeros(n, bool)
+        for phrases, _ in slices:
+            used[phrases] = True
+        known = np.flatnonzero(used)
+        number[known] = np.arange(len(known))
+        yield (k, b" ".join(spelled[known]), [len(c) for _, c in slices],
+               packed(number[np.concatenate([p for p, _ in slices])]), packed(np.concatenate([c for _, c in slices])))
+
+
+def received_phrases(sent: dict[str, list], longest: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """What came from all texts to one place: the words, and for each length the phrases (a row for each position) and counts."""
+    lists = [words.split(b" ") for words in sent["words"]]
+    table = pa.array([w for words in lists for w in words], pa.binary()).dictionary_encode()
+    code, at = table.indices.to_numpy(), 0
+    lengths = [([], []) for _ in range(longest)]
+    for words, sizes, numbers, counts in zip(lists, sent["sizes"], sent["phrases"], sent["counts"], strict=True):
+        numbers, counts, own = unpacked(numbers), unpacked(counts), code[at:at + len(words)]
+        at += len(words)
+        for k, size in enumerate(sizes):
+            lengths[k][0].append(own[numbers[:size * (k + 1)]].reshape(k + 1, size))
+            lengths[k][1].append(counts[:size])
+            numbers, counts = numbers[size * (k + 1):], counts[size:]
+    return table.dictionary.to_numpy(zero_copy_only=False), [(np.concatenate(p, axis=1), np.concatenate(c).astype(np.int64)) for p, c in lengths]
 
 
 def phrase_counts(df: DataFrame, text_col: str, group_col: str, longest: int, least: int) -> DataFrame:
@@ -116,61 +169,39 @@ def phrase_counts(df: DataFrame, text_col: str, group_col: str, longest: int, le
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     places = max(1, math.ceil(size / PLACE_BYTES))
 
-    def merged(group, parts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        words, _, piece = words_of(bytes([CUT]).join(parts))
-        out = []
-        hashes = None
-        for known, rows, counts in merged_phrases(words, piece, longest):
-            hashes = _word_hashes(known) if hashes is None else hashes
-            place = _places(hashes, rows, places)
-            order = np.argsort(place, kind="stable")
-            bounds = np.flatnonzero(np.diff(place[order], prepend=-1, append=places))
-            for low, high in zip(bounds[:-1], bounds[1:], strict=True):
-                some = order[low:high]
-                used, numbers = np.unique(rows[some], return_inverse=True)
-                spelled = b" ".join(known.take(pa.array(used)).to_pylist())
-                out.append((int(place[some[0]]), group, rows.shape[1], spelled, numbers.astype("<i4").tobytes(), counts[some].astype("<i8").tobytes()))
-        if out:
-            kinds = (pa.int64(), pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)],
-                                             ["place", "grp", "size", "words", "phrases", "counts"])
-
     def blocks(batches):
         waiting: dict[str, list[bytes]] = {}
         held = 0
+
+        def sent():
+            for group, parts in waiting.items():
+                for place, *columns in sent_phrases(bytes([CUT]).join(parts), longest, places):
+                    yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip((place, group, *columns), kinds, strict=True)], names)
+
         for batch in batches:
-            for group, text in zip(batch.column(0), batch.column(1), strict=True):
-                data = text.as_py().encode()
-                waiting.setdefault(group.as_py(), []).append(data)
-                held += len(data)
+            for group, text in zip(*batch.columns, strict=True):
+                waiting.setdefault(group.as_py(), []).append(text.as_py().encode())
+                held += len(waiting[group.as_py()][-1])
                 if held >= BLOCK_BYTES:
-                    for name, parts in waiting.items():
-                        yield from merged(name, parts)
+                    yield from sent()
                     waiting, held = {}, 0
-        for name, parts in waiting.items():
-            yield from merged(name, parts)
+        yield from sent()
 
     def counted(table: pa.Table) -> pa.Table:
         found = []
         for group in table.column("grp").unique().to_pylist():
-            ours = table.filter(pc.equal(table.column("grp"), group))
-            for length in ours.column("size").unique().to_pylist():
-                sent = ours.filter(pc.equal(ours.column("size"), length)).to_pydict()
-                lists = [w.split(b" ") for w in sent["words"]]
-                known = pa.array([w for words in lists for w in words], pa.binary()).dictionary_encode()
-                code, shift = known.indices.to_numpy(), np.cumsum([0, *map(len, lists)])
-                rows = np.concatenate([code[np.frombuffer(p, "<i4") + s] for p, s in zip(sent["phrases"], shift[:-1], strict=True)]).reshape(-1, length)
-                counts = np.concatenate([np.frombuffer(c, "<i8") for c in sent["counts"]])
-                if length == 1:
-                    found.append((group, 0, None, int(counts.sum())))
-                pointers, sizes = sorted_phrases([np.ascontiguousarray(c) for c in rows.T], counts, least)
-                spelled = [known.dictionary.take(pa.array(rows[pointers, k])).to_pylist() for k in range(length)]
-                found.extend((group, length, b" ".join(words).decode(), int(n)) for *words, n in zip(*spelled, sizes, strict=True))
-        columns = zip(*found, strict=True)
-        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.int64()), strict=True)],
+            words, lengths = received_phrases(table.filter(pc.equal(table.column("grp"), group)).to_pydict(), longest)
+            found.append((group, 0, None, int(lengths[0][1].sum())))
+            for size, (phrases, counts) in enumerate(lengths, 1):
+                pointers, sizes = sorted_phrases(list(phrases), counts, least)
+                spelled = [words[column[pointers]] for column in phrases]
+                found.extend((group, size, b" ".join(phrase).decode(), int(f)) for *phrase, f in zip(*spelled, sizes, strict=True))
+        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*found, strict=True), (pa.string(), pa.int32(), pa.string(), pa.int64()), strict=True)],
                                     ["grp", "size", "phrase", "f"])
 
-    sent = texts.mapInArrow(blocks, "place bigint, grp string, size int, words binary, phrases binary, counts binary")
+    names = ["place", "grp", "words", "sizes", "phrases", "counts"]
+    kinds = [pa.int64(), pa.string(), pa.binary(), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+    sent = texts.mapInArrow(blocks, "place bigint, grp string, words binary, sizes array<int>, phrases binary, counts binary")
     return sent.groupBy("place").applyInArrow(counted, "grp string, size int, phrase string, f bigint")
 
 
