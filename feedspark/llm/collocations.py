@@ -9,7 +9,10 @@ partition that is too small is given up at once.
 
 Before that, tasks merge equal phrases of a block of text, and send them to
 the place that their words decide.  A phrase arrives at most once from each
-block, however frequent it is, and all of one phrase arrive together.
+block, however frequent it is, and all of one phrase arrive together.  Single
+words go first: no phrase with an infrequent word is frequent, so longer
+phrases are formed of the others alone.  Tasks know them by a bit map of fixed
+size.  Where two words share a bit, more is sent, but nothing is missed.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ SEPARATED = bytes(CUT if b in PIECE_ENDS else 0x20 if b == 0x09 else b for b in
 #: Text bytes whose phrases are merged before they are sent, and text bytes for each place they are sent to.
 BLOCK_BYTES = 8 << 20
 PLACE_BYTES = 16 << 20
+#: Bits of the map of frequent words.
+WORD_BITS = 1 << 23
 
 
 def words_of(text: bytes) -> tuple[pa.Array, np.ndarray]:
@@ -89,14 +94,21 @@ def equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return numbers, order[new], np.diff(np.flatnonzero(new), append=len(keys))
 
 
-def merged_phrases(code: np.ndarray, n: int, piece: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def without_rare(code: np.ndarray, piece: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words marked in ``frequent``, and new piece numbers that also part words which lost others between them."""
+    at = np.flatnonzero(frequent[code])
+    return code[at], np.cumsum((np.diff(at, prepend=-2) != 1) | (np.diff(piece[at], prepend=-1) != 0))
+
+
+def merged_phrases(code: np.ndarray, n: int, piece: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length the distinct phrases, as a row of word numbers below ``n`` for each position, and their counts."""
     prefix = np.zeros(len(code), np.int64)
-    for length in range(1, longest + 1):
-        at = np.flatnonzero(piece[:len(piece) - length + 1] == piece[length - 1:])
+    for length in range(1, lengths.stop):
+        at = np.flatnonzero(piece[:max(0, len(piece) - length + 1)] == piece[length - 1:])
         numbers, first, counts = equal_runs(prefix[at] * n + code[at + length - 1])
         prefix[at] = numbers
-        yield np.stack([code[at[first] + k] for k in range(length)]), counts.astype(np.int32)
+        if length in lengths:
+            yield np.stack([code[at[first] + k] for k in range(length)]), counts.astype(np.int32)
 
 
 def places_of(hashes: np.ndarray, phrases: np.ndarray, places: int) -> np.ndarray:
@@ -118,22 +130,27 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
-def sent_phrases(text: bytes, longest: int, places: int) -> Iterator[tuple[int, bytes, list[int], bytes, bytes]]:
+def sent_phrases(text: bytes, group: str, lengths: range, places: int, frequent: bytes | None = None) -> Iterator[tuple[int, bytes, list[int], bytes, bytes]]:
     """The merged phrases of a text for each place: their words, how many there are of each length, word numbers and counts."""
     words, piece = words_of(text)
     table = words.dictionary_encode()
     spelled = table.dictionary.to_numpy(zero_copy_only=False)
     n = len(spelled)
-    hashes = np.array([zlib.crc32(w) for w in spelled], np.uint64)
-    lengths = []
-    for phrases, counts in merged_phrases(table.indices.to_numpy(), n, piece, longest):
+    seed = zlib.crc32(group.encode())
+    hashes, code = np.array([zlib.crc32(w, seed) for w in spelled], np.uint64), table.indices.to_numpy()
+    if frequent is not None:
+        bit = hashes % np.uint64(WORD_BITS)
+        held = np.frombuffer(frequent, np.uint8)[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7)).astype(np.uint8)) & 1
+        code, piece = without_rare(code, piece, held.astype(bool))
+    merged = []
+    for phrases, counts in merged_phrases(code, n, piece, lengths):
         place = places_of(hashes, phrases, places)
         order = np.argsort(place.astype(np.int16) if places < 1 << 15 else place, kind="stable")
-        lengths.append((np.take(phrases, order, axis=1), counts[order], np.searchsorted(place[order], np.arange(places + 1))))
-    place = np.flatnonzero(sum(np.diff(bounds) for *_, bounds in lengths))
+        merged.append((np.take(phrases, order, axis=1), counts[order], np.searchsorted(place[order], np.arange(places + 1))))
+    place = np.flatnonzero(sum(np.diff(bounds) for *_, bounds in merged))
     number = np.zeros(n, np.int32)
     for k in place.tolist():
-        slices = [(phrases[:, b[k]:b[k + 1]].ravel(), counts[b[k]:b[k + 1]]) for phrases, counts, b in lengths]
+        slices = [(phrases[:, b[k]:b[k + 1]].ravel(), counts[b[k]:b[k + 1]]) for phrases, counts, b in merged]
         used = np.zeros(n, bool)
         for phrases, _ in slices:
             used[phrases] = True
@@ -143,39 +160,36 @@ def sent_phrases(text: bytes, longest: int, places: int) -> Iterator[tuple[int,
                packed(number[np.concatenate([p for p, _ in slices])]), packed(np.concatenate([c for _, c in slices])))
 
 
-def received_phrases(sent: dict[str, list], longest: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+def received_phrases(sent: dict[str, list], lengths: range) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """What came from all texts to one place: the words, and for each length the phrases (a row for each position) and counts."""
     lists = [words.split(b" ") for words in sent["words"]]
     table = pa.array([w for words in lists for w in words], pa.binary()).dictionary_encode()
     code, at = table.indices.to_numpy(), 0
-    lengths = [([], []) for _ in range(longest)]
+    found = [([], []) for _ in lengths]
     for words, sizes, numbers, counts in zip(lists, sent["sizes"], sent["phrases"], sent["counts"], strict=True):
         numbers, counts, own = unpacked(numbers), unpacked(counts), code[at:at + len(words)]
         at += len(words)
-        for k, size in enumerate(sizes):
-            lengths[k][0].append(own[numbers[:size * (k + 1)]].reshape(k + 1, size))
-            lengths[k][1].append(counts[:size])
-            numbers, counts = numbers[size * (k + 1):], counts[size:]
-    return table.dictionary.to_numpy(zero_copy_only=False), [(np.concatenate(p, axis=1), np.concatenate(c).astype(np.int64)) for p, c in lengths]
+        for length, size, (phrases, times) in zip(lengths, sizes, found, strict=True):
+            phrases.append(own[numbers[:size * length]].reshape(length, size))
+            times.append(counts[:size])
+            numbers, counts = numbers[size * length:], counts[size:]
+    return table.dictionary.to_numpy(zero_copy_only=False), [(np.concatenate(p, axis=1), np.concatenate(c).astype(np.int64)) for p, c in found]
 
 
-def phrase_counts(df: DataFrame, text_col: str, group_col: str, longest: int, least: int) -> DataFrame:
+def phrase_counts(texts: DataFrame, lengths: range, least: int, places: int, frequent: bytes | None = None) -> DataFrame:
     """``grp``, ``size``, ``phrase`` and ``f`` for phrases that occur at least ``least`` times in their group.
 
-    One more row for each group and place, of size 0 and without a phrase,
-    counts words; they sum up to the words of the group.
+    ``texts`` has columns ``grp`` and ``text``.  If single words are counted,
+    one more row for each group and place, of size 0 and without a phrase,
+    counts them all.
     """
-    texts = df.select(F.col(group_col).alias("grp"), F.col(text_col).alias("text")).where(F.octet_length("text") > 0)
-    size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    places = max(1, math.ceil(size / PLACE_BYTES))
-
     def blocks(batches):
         waiting: dict[str, list[bytes]] = {}
         held = 0
 
         def sent():
             for group, parts in waiting.items():
-                for place, *columns in sent_phrases(bytes([CUT]).join(parts), longest, places):
+                for place, *columns in sent_phrases(bytes([CUT]).join(parts), group, lengths, places, frequent):
                     yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip((place, group, *columns), kinds, strict=True)], names)
 
         for batch in batches:
@@ -190,13 +204,15 @@ def phrase_counts(df: DataFrame, text_col: str, group_col: str, longest: int, le
     def counted(table: pa.Table) -> pa.Table:
         found = []
         for group in table.column("grp").unique().to_pylist():
-            words, lengths = received_phrases(table.filter(pc.equal(table.column("grp"), group)).to_pydict(), longest)
-            found.append((group, 0, None, int(lengths[0][1].sum())))
-            for size, (phrases, counts) in enumerate(lengths, 1):
+            words, received = received_phrases(table.filter(pc.equal(table.column("grp"), group)).to_pydict(), lengths)
+            if 1 in lengths:
+                found.append((group, 0, None, int(received[0][1].sum())))
+            for size, (phrases, counts) in zip(lengths, received, strict=True):
                 pointers, sizes = sorted_phrases(list(phrases), counts, least)
                 spelled = [words[column[pointers]] for column in phrases]
                 found.extend((group, size, b" ".join(phrase).decode(), int(f)) for *phrase, f in zip(*spelled, sizes, strict=True))
-        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*found, strict=True), (pa.string(), pa.int32(), pa.string(), pa.int64()), strict=True)],
+        columns = list(zip(*found, strict=True)) or [()] * 4
+        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.int64()), strict=True)],
                                     ["grp", "size", "phrase", "f"])
 
     names = ["place", "grp", "words", "sizes", "phrases", "counts"]
@@ -205,6 +221,21 @@ def phrase_counts(df: DataFrame, text_col: str, group_col: str, longest: int, le
     return sent.groupBy("place").applyInArrow(counted, "grp string, size int, phrase string, f bigint")
 
 
+def word_map(words: DataFrame) -> bytes:
+    """A bit map of the words in ``phrase``, each with its ``grp``; of one size, however many they are."""
+    def run(batches):
+        bits = np.zeros(WORD_BITS, bool)
+        for batch in batches:
+            bits[batch.column(0).to_numpy()] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], ["bits"])
+
+    total = np.zeros(WORD_BITS // 8, np.uint8)
+    bit = F.crc32(F.concat("grp", "phrase").cast("binary")) % WORD_BITS
+    for row in words.select(bit.alias("bit")).mapInArrow(run, "bits binary").toLocalIterator():
+        total |= np.frombuffer(row["bits"], np.uint8)
+    return total.tobytes()
+
+
 def _inner_phrases(words: F.Column) -> F.Column:
     """All shorter phrases of two words or more inside a phrase."""
     n = F.size(words)
@@ -228,8 +259,13 @@ def collocations(df: DataFrame, text_col: str = "text", group_col: str = "lang",
     words; repeated rows count as often as they occur; other columns are
     dropped; an empty table gives no rows.
     """
-    named = df.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("grp"), F.col(text_col).alias("text"))
-    counts = stored(phrase_counts(named, "text", "grp", longest, least), "phrases")
+    texts = df.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("grp"), F.col(text_col).alias("text"))
+    texts = texts.where(F.octet_length("text") > 0)
+    size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    places = max(1, math.ceil(size / PLACE_BYTES))
+    single = stored(phrase_counts(texts, range(1, 2), least, places), "words")
+    frequent = word_map(single.where("size = 1"))
+    counts = single.unionByName(stored(phrase_counts(texts, range(2, longest + 1), least, places, frequent), "phrases"))
     known = counts.where("size > 0").select("grp", "phrase", "f")
     words = F.split("phrase", " ", -1)
     candidates = counts.where("size > 1").select("grp", "phrase", F.col("f").alias("a"), words.alias("words"))
@@ -249,8 +285,11 @@ def collocations(df: DataFrame, text_col: str = "text", group_col: str = "lang",
     rated = cuts.groupBy("grp", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
 
     totals = counts.where("size = 0").groupBy("grp").agg(F.sum("f").alias("n"))
-    order = Window.partitionBy("grp").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = rated.select("grp", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn("rank", F.row_number().over(order))
+    # The best of each share of a group first, so that no task ranks a whole group.
+    shares = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rated = rated.select("grp", "phrase", "a", "cut.l", "cut.r", "cut.score", F.pmod(F.xxhash64("phrase"), F.lit(shares)).alias("share"))
+    best = lambda *within: F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    ranked = rated.withColumn("rank", best("grp", "share")).where(F.col("rank") <= top).withColumn("rank", best("grp"))
     return ranked.where(F.col("rank") <= top).join(totals, "grp").select(
         F.col("grp").alias(group_col), F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
