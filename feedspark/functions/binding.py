@@ -1,10 +1,10 @@
-"""Evaluate an expression once per row and reuse it.
+"""Name a value inside an expression and use it several times.
 
-Catalyst pushes filters below projections by substituting column
-definitions into the condition; a column used several times in a condition
-is then computed several times.  For expensive values (tokenizing a body,
-parsing a URL) :func:`let` binds the value to a lambda variable, so the
-expression appears once however often it is referenced.
+A column that is used several times in one expression is substituted, and so
+computed, each time.  For costly values (the tokens of a body, the parts of a
+URL) :func:`let` binds the value to a lambda variable, so one evaluation of the
+expression computes it once.  A filter and a projection that both hold the
+expression still evaluate it separately.
 """
 
 from __future__ import annotations
@@ -16,5 +16,5 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row."""
+    """``body(value)`` with ``value`` computed once in each evaluation."""
     return F.get(F.transform(F.array(value), body), 0)

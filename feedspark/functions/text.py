@@ -1,7 +1,7 @@
 """Column expressions over post bodies: tokens, mentions, tags and LIKE terms.
 
 Everything here returns a :class:`pyspark.sql.Column` built from native Spark
-functions, so it runs inside whole-stage codegen on the executors.
+functions, so it runs in the executors' JVMs without Python.
 """
 
 from __future__ import annotations

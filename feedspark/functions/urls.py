@@ -116,6 +116,35 @@ def with_url_key(df: DataFrame, url_col: str = "url", out: str = "url_key") -> D
     return keyed.drop("_k_ok", "_k_scheme", "_k_host", "_k_path")
 
 
+def resolve_url(base: Column, location: Column) -> Column:
+    """The address that ``location`` names when ``base`` refers to it.
+
+    An absolute address stays as it is; ``//host/path`` takes the scheme of
+    ``base``, ``/path`` its host too, and ``?query`` also its path.  Other paths
+    start in the folder of ``base``.  ``.`` and ``..`` in paths are resolved.
+    """
+    part = lambda pattern: F.regexp_extract(base, pattern, 1)
+    host, path, folder = part(r"^([^:/?#]+://[^/?#]*)"), part(r"^([^?#]*)"), part(r"^[^:/?#]+://[^/?#]*(/(?:[^?#]*/)?)")
+
+    def walked(address: Column) -> Column:
+        route, rest = F.regexp_extract(address, r"^([^?#]*)", 1), F.regexp_extract(address, r"^[^?#]*(.*)", 1)
+        step = lambda done, name: (
+            F.when(name == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+            .when(name == ".", done).otherwise(F.concat(done, F.array(name))))
+        names = F.aggregate(F.slice(F.split(route, "/"), 2, _BIG), F.array().cast("array<string>"), step)
+        ending = F.when(route.rlike(r"/\.\.?\z") & (F.size(names) > 0), "/").otherwise("")
+        return F.concat(F.lit("/"), F.array_join(names, "/"), ending, rest)
+
+    dotted = lambda address: F.when(address.contains("/."), walked(address)).otherwise(address)
+    return (
+        F.when(location.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), location)
+        .when(location.startswith("//"), F.concat(part("^([^:/?#]+:)"), location))
+        .when(location.startswith("/"), F.concat(host, dotted(location)))
+        .when(location.startswith("?"), F.concat(path, location))
+        .otherwise(F.concat(host, dotted(F.concat(F.when(folder == "", "/").otherwise(folder), location))))
+    )
+
+
 def hostname(host: Column) -> Column:
     """Host without port and square brackets."""
     bracket = F.regexp_extract(host, r"^\[([^\]]*)\]", 1)

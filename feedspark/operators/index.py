@@ -9,7 +9,7 @@ missing from the index (after a partial run) is re-tokenized.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.functions.text import tokens
@@ -38,6 +38,31 @@ def update_postings(postings: DataFrame, tweets: DataFrame) -> DataFrame:
     return kept.select("term", "tweet_id", "pos").unionByName(build_postings(missing))
 
 
+#: Folders that a stored index is dealt over by term.
+SHELVES = 64
+
+
+def shelf_of(term: Column) -> Column:
+    """The folder that holds a term's postings."""
+    return F.pmod(F.crc32(term.cast("binary")), F.lit(SHELVES)).cast("int")
+
+
+def write_index(postings: DataFrame, path: str) -> None:
+    """Store postings by term: a lookup reads its terms' folders, and in them only the row groups of the terms."""
+    shelved = postings.withColumn("shelf", shelf_of(F.col("term")))
+    ordered = shelved.repartitionByRange("shelf", "term", "tweet_id").sortWithinPartitions("shelf", "term", "tweet_id")
+    ordered.write.partitionBy("shelf").parquet(path)
+
+
+def lookup_all_terms(spark: SparkSession, path: str, text: str) -> DataFrame:
+    """``id`` of the posts in a stored index that hold every word of ``text``; no word matches nothing."""
+    query = spark.range(1).select(F.explode(F.array_distinct(tokens(F.lit(text)))).alias("term"))
+    wanted = [tuple(r) for r in query.select("term", shelf_of(F.col("term"))).collect()]  # the query's own words
+    index = spark.read.schema("term string, tweet_id bigint, pos int, shelf int").parquet(path)
+    held = index.where(F.col("shelf").isin(sorted({shelf for _, shelf in wanted}) or [-1]))
+    return posts_with_all_terms(held, [term for term, _ in wanted]).withColumnRenamed("tweet_id", "id")
+
+
 def posts_with_all_terms(postings: DataFrame, terms: list[str]) -> DataFrame:
     """Ids of posts holding every term (already tokenized)."""
     wanted = sorted(set(terms))

@@ -28,7 +28,7 @@ def with_tokens(posts: DataFrame, body: str = "body") -> DataFrame:
     return posts.withColumn(TOKENS, tokens(F.col(body)))
 
 
-def _bind(fn: Callable[[Column, Column], Column]) -> Column:
+def on_tokens(fn: Callable[[Column, Column], Column]) -> Column:
     """Evaluate ``fn(tokens, padded_text)`` with the tokens computed once.
 
     The padded text is the tokens joined by single spaces with a space at
@@ -55,27 +55,27 @@ def _joined(text: str | None) -> Column:
 def all_words(text: str | None) -> Column:
     """Every query token occurs among the body tokens; no token matches nothing."""
     q = query_tokens(text)
-    return (F.size(q) > 0) & _bind(lambda toks, _: F.forall(q, lambda t: F.array_contains(toks, t)))
+    return (F.size(q) > 0) & on_tokens(lambda toks, _: F.forall(q, lambda t: F.array_contains(toks, t)))
 
 
 def holds_word(word: str | None) -> Column:
     """The word's single token occurs among the body tokens."""
     q = query_tokens(word)
-    return (F.size(q) == 1) & _bind(lambda toks, _: F.array_contains(toks, F.get(q, 0)))
+    return (F.size(q) == 1) & on_tokens(lambda toks, _: F.array_contains(toks, F.get(q, 0)))
 
 
 def phrase(text: str | None) -> Column:
     """The query tokens occur at consecutive positions, in order."""
     q = query_tokens(text)
     needle = F.concat(F.lit(" "), _joined(text), F.lit(" "))
-    return (F.size(q) > 0) & _bind(lambda _, ptext: ptext.contains(needle))
+    return (F.size(q) > 0) & on_tokens(lambda _, ptext: ptext.contains(needle))
 
 
 def anchored_phrase(text: str | None) -> Column:
     """The query tokens occupy the first positions of the body."""
     q = query_tokens(text)
     needle = F.concat(F.lit(" "), _joined(text), F.lit(" "))
-    return (F.size(q) > 0) & _bind(lambda _, ptext: ptext.startswith(needle))
+    return (F.size(q) > 0) & on_tokens(lambda _, ptext: ptext.startswith(needle))
 
 
 def prefix(text: str | None) -> Column:
@@ -83,13 +83,13 @@ def prefix(text: str | None) -> Column:
     starting with the last one (a single token: any token with that prefix)."""
     q = query_tokens(text)
     needle = F.concat(F.lit(" "), _joined(text))
-    return (F.size(q) > 0) & _bind(lambda _, ptext: ptext.contains(needle))
+    return (F.size(q) > 0) & on_tokens(lambda _, ptext: ptext.contains(needle))
 
 
 def boolean(a: str, op: str, b: str) -> Column:
     """``a AND b``, ``a OR b`` or ``a NOT b`` (binary: b alone never matches)."""
     qa, qb = query_tokens(a), query_tokens(b)
-    return _bind(lambda toks, _: _boolean(toks, qa, op, qb))
+    return on_tokens(lambda toks, _: _boolean(toks, qa, op, qb))
 
 
 def _boolean(toks: Column, qa: Column, op: str, qb: Column) -> Column:
@@ -109,7 +109,7 @@ def near(a: str, b: str, n: int = 10) -> Column:
     """Some occurrence of a and of b that do not overlap, with at most ``n``
     tokens between them, in either order.  Several words are a phrase."""
     ta, tb = query_tokens(a), query_tokens(b)
-    return _bind(lambda toks, _: _near(toks, ta, tb, n))
+    return on_tokens(lambda toks, _: _near(toks, ta, tb, n))
 
 
 def _near(toks: Column, ta: Column, tb: Column, n: int) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedspark.functions.binding import let
 from feedspark.functions.text import unicode_fields, unicode_trim
 from feedspark.functions.times import parse_rfc3339_ns
 from feedspark.functions.urls import with_fetchable, with_reject_reason, with_url_key
@@ -33,74 +34,52 @@ def parse_user_list(lines: DataFrame) -> DataFrame:
     )
 
 
-def _type_ok(v: Column) -> Column:
-    """A field that is absent, JSON null or a string."""
-    return v.isNull() | F.is_variant_null(v) | (F.schema_of_variant(v) == "STRING")
-
-
-def _as_string(v: Column) -> Column:
-    return F.when(v.isNotNull() & ~F.is_variant_null(v), F.try_variant_get(v, "$", "string"))
+END_OF_PAYLOAD = "end of payload"
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _fields(e: Column) -> Column:
-    nick = F.try_variant_get(e, "$.nickname", "variant")
-    url = F.try_variant_get(e, "$.url", "variant")
-    dt = F.try_variant_get(e, "$.datetime_added", "variant")
-    return F.struct(
-        (F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False))
-         & _type_ok(nick) & _type_ok(url) & _type_ok(dt)).alias("shape_ok"),
-        _as_string(nick).alias("nick"),
-        _as_string(url).alias("url"),
-        _as_string(dt).alias("dt_text"),
-    )
+def _values(record: Column, key: str) -> Column:
+    """The values of ``key`` in a JSON object, in order; key case is ignored and nulls are left out."""
+    named = F.filter(F.map_entries(record), lambda e: (F.lower(e["key"]) == key) & ~F.is_variant_null(e["value"]))
+    return F.transform(named, lambda e: e["value"])
 
 
-END_OF_PAYLOAD = "end of payload"
+def _record(record: Column) -> Column:
+    text = lambda value: F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    strings = lambda key: F.forall(_values(record, key), lambda v: text(v).isNotNull())
+    times = lambda key: F.forall(_values(record, key), lambda v: parse_rfc3339_ns(text(v)).isNotNull())
+    ok = record.isNotNull() & strings("id") & strings("nickname") & strings("url") & times("datetime_added") & times("last_sync")
+    last = lambda key: text(F.get(_values(record, key), F.size(_values(record, key)) - 1))
+    return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), last("nickname").alias("nick"), last("url").alias("url"),
+                    parse_rfc3339_ns(last("datetime_added")).alias("dt_added_ns"))
 
 
 def parse_user_json(requests: DataFrame) -> DataFrame:
     """Registration (one object) and deletion (array of objects) bodies to records.
 
     One row per record: ``request_id, item, kind, ok, nick, url, dt_added_ns``.
-    Malformed JSON, the wrong top-level kind, a wrong value type, a bad
-    ``datetime_added`` or an empty deletion list give a single ``ok = false``
-    row with item 0.  Decoding uses Spark's VARIANT type, so no per-row Python.
+    Key case is ignored, a null counts as absent, and of a repeated key the
+    last other value counts.  Ids, nicknames and URLs must be strings,
+    ``datetime_added`` and ``last_sync`` RFC 3339 times; other keys may hold
+    anything.  Malformed JSON, the wrong top-level kind, a wrong value or an
+    empty deletion list give a single ``ok = false`` row with item 0.
     """
     # The parser stops behind the first value, so a mark behind the payload tells whether that was all.
-    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{END_OF_PAYLOAD}"]'))), "$", "array<variant>")
-    ended = (F.size(whole) == 2) & (F.try_variant_get(F.get(whole, 1), "$", "string") == END_OF_PAYLOAD)
-    v = F.when(ended, F.get(whole, 0))
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    elems = F.when(F.col("kind") == "register", F.when(v.isNotNull(), F.array(v))).otherwise(arr)
-    staged = requests.select(
-        "request_id", "kind", "received_ns", F.transform(elems, _fields).alias("_recs")
-    ).withColumn(
-        "_recs",
-        F.transform("_recs", lambda r: r.withField("dt_added_ns", parse_rfc3339_ns(r["dt_text"]))),
-    )
-    ok = F.coalesce(
-        (F.size("_recs") > 0)
-        & F.forall("_recs", lambda r: r["shape_ok"] & (r["dt_text"].isNull() | r["dt_added_ns"].isNotNull())),
-        F.lit(False),
-    )
-    null_record = F.struct(
-        F.lit(None).cast("string").alias("nick"),
-        F.lit(None).cast("string").alias("url"),
-        F.lit(None).cast("bigint").alias("dt_added_ns"),
-    )
-    recs = F.transform("_recs", lambda r: F.struct(r["nick"].alias("nick"), r["url"].alias("url"),
-                                                   r["dt_added_ns"].alias("dt_added_ns")))
-    checked = staged.withColumn("ok", ok).withColumn(
-        "_recs", F.when(F.col("ok"), recs).otherwise(F.array(null_record))
-    )
-    exploded = checked.select(
-        "request_id", "kind", "received_ns", "ok", F.posexplode("_recs").alias("item", "_r")
-    )
-    return exploded.select(
-        "request_id", F.col("item").cast("int").alias("item"), "kind", "ok",
-        F.col("_r.nick").alias("nick"), F.col("_r.url").alias("url"),
-        F.col("_r.dt_added_ns").alias("dt_added_ns"), "received_ns",
-    )
+    # A map keeps repeated keys, which an object of JSON's own type would refuse.
+    mark = lambda opening, closing: F.concat(F.lit("["), "payload", F.lit(f',{opening}{{"{END_OF_PAYLOAD}":1}}{closing}]'))
+    one = F.from_json(mark("", ""), "array<map<string,variant>>", JSON_OPTIONS)
+    many = F.from_json(mark("[", "]"), "array<array<map<string,variant>>>", JSON_OPTIONS)
+    ends = lambda record: F.map_contains_key(record, END_OF_PAYLOAD)
+    records = F.when(
+        F.col("kind") == "register", let(one, lambda v: F.when((F.size(v) == 2) & ends(F.get(v, 1)), F.slice(v, 1, 1)))
+    ).otherwise(let(many, lambda v: F.when((F.size(v) == 2) & ends(F.get(F.get(v, 1), 0)), F.get(v, 0))))
+    decoded = requests.select("request_id", "kind", "received_ns", F.transform(records, _record).alias("_records"))
+    ok = F.coalesce((F.size("_records") > 0) & F.forall("_records", lambda r: r["ok"]), F.lit(False))
+    failed = F.array(F.struct(F.lit(False).alias("ok"), F.lit(None).cast("string").alias("nick"),
+                              F.lit(None).cast("string").alias("url"), F.lit(None).cast("bigint").alias("dt_added_ns")))
+    exploded = decoded.select("request_id", "kind", "received_ns", F.posexplode(F.when(ok, F.col("_records")).otherwise(failed)).alias("item", "_r"))
+    return exploded.select("request_id", F.col("item").cast("int").alias("item"), "kind", "_r.ok", "_r.nick", "_r.url",
+                           "_r.dt_added_ns", "received_ns")
 
 
 def validate_candidates(candidates: DataFrame) -> DataFrame:

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from feedspark.functions.text import ascii_lower, contains_like_pattern, mentions, tags
 from feedspark.functions.times import format_json, format_plain
 from feedspark.operators import search as S
+from feedspark.operators.expressions import matches_expression
 from feedspark.operators.feeds import classify_responses, feed_health
+from feedspark.operators.index import build_postings, lookup_all_terms, write_index
 from feedspark.operators.ranking import MIN_PER_PAGE, newest_first, rank_rows, top_page
 from feedspark.operators.users import (
     USER_COLUMNS, duplicate_feeds_by_key, feed_url_keys, fetchable_users, lookup_urls,
 )
-from feedspark.sources.tables import read_table
+from feedspark.session import new_run_dir
+from feedspark.sources.tables import read_table, spread
 
 RANKED_POST_COLUMNS = ["rank", "id", "user_id", "dt_ns"]
 
@@ -96,7 +99,16 @@ def ranked_matches(candidates: DataFrame, predicate: Column | None, costly: bool
     matches are kept for the ranking's second pass instead of re-matched.
     """
     matched = candidates if predicate is None else candidates.where(predicate)
-    return rank_rows(matched, newest_first(), cache_input=costly)
+    # Bodies and tokens stay behind: the ranking moves three numbers a post.
+    return rank_rows(matched.select("id", "user_id", "dt_ns"), newest_first(), cache_input=costly)
+
+
+def with_author_and_body(ranked: DataFrame, tweets: DataFrame, users: DataFrame) -> DataFrame:
+    """Ranked posts with their author's nick and url and their body."""
+    authors = users.select(F.col("id").alias("user_id"), "nick", "url")
+    return ranked.join(authors, "user_id").join(tweets.select("id", "body"), "id").select(
+        "rank", "id", "user_id", "nick", "url", "dt_ns", "body"
+    )
 
 
 def _visible(tweets: DataFrame, users: DataFrame, tokenized: bool) -> DataFrame:
@@ -120,11 +132,19 @@ def mentioning_tweets(tweets: DataFrame, users: DataFrame) -> DataFrame:
 
 def search_tweets(tweets: DataFrame, users: DataFrame, q: str) -> DataFrame:
     """Posts holding every word of ``q``, with author, ranked newest first."""
-    ranked = ranked_matches(_visible(tweets, users, True), S.all_words(q), costly=True)
-    authors = users.select(F.col("id").alias("user_id"), "nick", "url")
-    return ranked.join(authors, "user_id", "inner").select(
-        "rank", "id", "user_id", "nick", "url", "dt_ns", "body"
-    )
+    return with_author_and_body(ranked_matches(_visible(tweets, users, True), S.all_words(q), costly=True), tweets, users)
+
+
+def search_tweets_indexed(spark: SparkSession, index_path: str, tweets: DataFrame, users: DataFrame, q: str) -> DataFrame:
+    """The rows of :func:`search_tweets`, found in a stored index instead of the bodies."""
+    hits = lookup_all_terms(spark, index_path, q)
+    found = S.visible_with_author(tweets.select("id", "user_id", "dt_ns", "hidden").join(hits, "id", "left_semi"), users)
+    return with_author_and_body(ranked_matches(found, None), tweets, users)
+
+
+def search_expression(tweets: DataFrame, users: DataFrame, q: str) -> DataFrame:
+    """Visible posts that match a search expression, ranked newest first."""
+    return _search(tweets, users, matches_expression(q))
 
 
 def _search(tweets: DataFrame, users: DataFrame, predicate: Column, tokenized: bool = True) -> DataFrame:
@@ -267,6 +287,7 @@ def mentioning_tweets_job(spark: SparkSession, base: str) -> DataFrame:
 DEFAULT_WORDS = "the of"
 DEFAULT_PHRASE = "of the"
 DEFAULT_PREFIX = "sign"
+DEFAULT_EXPRESSION = '("new release" OR patch*) NOT NEAR("of the" feed, 5)'
 DEFAULT_TAG = "rust"
 DEFAULT_URL = "http://tilde.sandfen.example/~tamsin_fen/twtxt.txt"
 DEFAULT_USER_TERM = "_o"
@@ -276,6 +297,17 @@ def search_tweets_job(spark: SparkSession, base: str) -> DataFrame:
     return search_tweets(_t(spark, base, "tweets"), _t(spark, base, "users"), DEFAULT_WORDS)
 
 
+def search_tweets_indexed_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the index of all posts, then search in it."""
+    tweets, path = _t(spark, base, "tweets"), f"{new_run_dir(spark, 'index')}/postings.parquet"
+    write_index(build_postings(spread(tweets)), path)
+    return search_tweets_indexed(spark, path, tweets, _t(spark, base, "users"), "New release")
+
+
+def search_expression_job(spark: SparkSession, base: str) -> DataFrame:
+    return search_expression(_t(spark, base, "tweets"), _t(spark, base, "users"), DEFAULT_EXPRESSION)
+
+
 def search_phrase_job(spark: SparkSession, base: str) -> DataFrame:
     return search_phrase(_t(spark, base, "tweets"), _t(spark, base, "users"), DEFAULT_PHRASE)
 

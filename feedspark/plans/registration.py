@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedspark.functions.urls import with_url_key
 from feedspark.operators.feeds import parse_feeds
 from feedspark.operators.index import build_postings
-from feedspark.operators.matching import contains_matches
+from feedspark.operators.matching import contained_terms
 from feedspark.operators.posts import append_posts, assign_ids, insert_posts, max_id
 from feedspark.operators.users import USER_COLUMNS, parse_user_json, parse_user_list, validate_candidates
 from feedspark.session import new_run_dir
@@ -35,7 +35,7 @@ def with_known_flag(candidates: DataFrame, users: DataFrame, id_col: str,
     keyed = with_url_key(candidates, "url", "url_key")
     probe = keyed.where(F.col("url_key").isNotNull())
     if match == "substring":
-        hits = contains_matches(probe, id_col, "url_key", users, "id", ["url", "nick"]).select(id_col)
+        hits = contained_terms(probe, id_col, "url_key", users, ["url", "nick"])
     elif match == "key":
         stored = with_url_key(users.select("url"), "url", "url_key").select("url_key").distinct()
         hits = probe.join(stored, "url_key", "left_semi").select(id_col)

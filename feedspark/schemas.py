@@ -66,6 +66,17 @@ API_REQUESTS = T.StructType([
     T.StructField("received_ns", T.LongType()),
 ])
 
+CRAWL_ANSWERS = T.StructType([
+    T.StructField("answer_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("content_type", T.StringType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("modified_ns", T.LongType()),
+])
+
 POSTINGS = T.StructType([
     T.StructField("term", T.StringType()),
     T.StructField("tweet_id", T.LongType()),
@@ -80,6 +91,7 @@ TABLES = {
     "registration_requests": REGISTRATION_REQUESTS,
     "visibility_changes": VISIBILITY_CHANGES,
     "api_requests": API_REQUESTS,
+    "crawl_answers": CRAWL_ANSWERS,
     "postings": POSTINGS,
     # Rows a job appended to a table, written before the table itself.
     "added": TWEETS,

@@ -37,7 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     When the setting is absent and Spark runs in local mode, a fresh folder is
-    created and set; on a cluster the setting is required, because a
+    created and kept for the session; on a cluster the setting is required, because a
     machine-local folder is not visible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -45,8 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="feedspark-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # Spark takes the setting only at its start; the context remembers the folder instead.
+        root = spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp(prefix="feedspark-ckpt-")
     current = spark.sparkContext.getCheckpointDir()
     if not current or not current.replace("file:", "").startswith(root.replace("file:", "")):
         spark.sparkContext.setCheckpointDir(root)

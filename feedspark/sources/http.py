@@ -34,9 +34,9 @@ RESPONSE_COLUMNS = [f.name for f in schemas.RESPONSES.fields]
 
 
 class Transport(Protocol):
-    """Fetches one URL; returns (status, content_type, content, error)."""
+    """Asks one address; returns (status, content_type, content, error) and, for a redirect, its location."""
 
-    def fetch(self, request: pd.Series) -> tuple[int | None, str | None, str | None, str | None]: ...
+    def fetch(self, request: pd.Series) -> tuple: ...
 
 
 def http_date(ns: int) -> str | None:
@@ -46,23 +46,35 @@ def http_date(ns: int) -> str | None:
     return email.utils.formatdate(ns / 1e9, usegmt=True)
 
 
+class _StayHere(urllib.request.HTTPRedirectHandler):
+    """Leaves redirects to the crawl, which checks where they lead."""
+
+    def redirect_request(self, *_):
+        return None
+
+
 class HttpTransport:
-    """Plain HTTP(S) with a conditional GET, a User-Agent and a timeout."""
+    """Plain HTTP(S) with a conditional GET, a User-Agent and a timeout.
+
+    A redirect is an answer like others, its location being the fifth value.
+    """
 
     def __init__(self, timeout: float = TIMEOUT_SECONDS):
         self.timeout = timeout
 
     def fetch(self, request: pd.Series):
         headers = {"User-Agent": USER_AGENT}
-        since = http_date(int(request["last_sync_ns"]))
+        cursor = request["last_sync_ns"]
+        since = None if pd.isna(cursor) else http_date(int(cursor))
         if since:
             headers["If-Modified-Since"] = since
-        req = urllib.request.Request(request["url"], headers=headers)
+        req = urllib.request.Request(request.get("address", request["url"]), headers=headers)
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+            with urllib.request.build_opener(_StayHere).open(req, timeout=self.timeout) as resp:
                 return resp.status, resp.headers.get("Content-Type"), resp.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as err:
-            return err.code, err.headers.get("Content-Type") if err.headers else None, None, None
+            header = lambda name: err.headers.get(name) if err.headers else None
+            return err.code, header("Content-Type"), None, None, header("Location")
         except Exception as err:
             return None, None, None, f"{type(err).__name__}: {err}"
 
@@ -97,7 +109,7 @@ def fetch_feeds(requests: DataFrame, transport: Transport, fetched_ns_base: int,
         start = time.monotonic_ns()
         for batch in batches:
             for _, req in batch.iterrows():
-                status, ctype, content, error = transport.fetch(req)
+                status, ctype, content, error, *_ = transport.fetch(req)
                 # One answer at a time: feeds can be large.
                 row = {
                     "fetch_id": int(req["fetch_id"]), "user_id": int(req["user_id"]), "url": req["url"],

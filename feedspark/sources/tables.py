@@ -19,8 +19,9 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one registry table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
+    """Read one registry table with its declared columns, also where folders partition it."""
+    schema = schemas.TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(base, name)).select(*schema.names)
 
 
 def spread(df: DataFrame) -> DataFrame:

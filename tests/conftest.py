@@ -26,7 +26,7 @@ def spark():
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="feedspark-test-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedspark-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
