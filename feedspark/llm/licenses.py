@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -78,6 +79,32 @@ cc-by-sa ; creative commons ; creative commons attribution share ?alike(?: [234]
 cc-by-nc ; creative commons ; creative commons attribution non ?commercial(?: [234] [05])?(?: international| unported| generic)?(?: license)? ; cc by nc ; creativecommons org licenses by nc
 """
 
+#: Label; keyword; a sentence that only texts or notices of this licence hold.
+SENTENCES = r"""
+mit ; obtaining a copy ; permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+boost ; obtaining a copy ; permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+isc ; with or without fee ; permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+bsd ; source and binary forms ; redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+bsd-3-clause ; endorse or promote ; neither the names? of (?:\S+ ){1,12}may be used to endorse or promote products derived from this software
+bsd-4-clause ; advertising materials ; all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+apache-2.0 ; in compliance with ; you may not use this file except in compliance with the license
+gpl-2.0 ; general public ; under the terms of the gnu general public license as published by the free software foundation either version 2 of the license
+gpl-3.0 ; general public ; under the terms of the gnu general public license as published by the free software foundation either version 3 of the license
+lgpl-2.1 ; general public ; under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license
+lgpl-3.0 ; general public ; under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license
+agpl-3.0 ; general public ; under the terms of the gnu affero general public license as published by the free software foundation
+gfdl ; documentation ; permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
+mpl-1.1 ; mozilla ; the contents of this file are subject to the mozilla public license version 1 1
+mpl-2.0 ; mozilla ; this source code form is subject to the terms of the mozilla public license v 2 0
+epl-2.0 ; eclipse ; are made available under the terms of the eclipse public license(?: v| version)? 2 0
+cddl-1.0 ; common development ; the contents of this file are subject to the terms of the common development and distribution license
+zlib ; held liable ; in no event will the authors be held liable for any damages arising from the use of this software
+unlicense ; unencumbered ; this is free and unencumbered software released into the public domain
+wtfpl ; name is changed ; copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed
+ofl-1.1 ; font software ; this font software is licensed under the sil open font license
+cc0 ; dedicated the work ; has dedicated the work to the public domain by waiving all of his or her rights to the work
+"""
+
 #: How a family is named, with the keyword and the priority of each way.  An address begins with its keyword.
 WAYS = (
     ("spdx", 4, r"spdx license identifier {spdx}"),
@@ -114,6 +141,9 @@ def signatures() -> list[Signature]:
             gate = gate.format(keyword=keyword, site=" ".join(address.split(" ")[:2]))
             pattern = way.format(title=f"(?:{title})", spdx=f"(?:{spdx})", address=f"(?:{address})")
             made.append(Signature(label, gate.encode(), priority, re.compile(rf"(?<= ){pattern}(?= )".encode())))
+    for row in filter(None, SENTENCES.splitlines()):
+        label, keyword, sentence = (x.strip() for x in row.split(" ; "))
+        made.append(Signature(label, keyword.encode(), 3, re.compile(rf"(?<= ){sentence}(?= )".encode())))
     return sorted(made, key=lambda s: -s.priority)
 
 
@@ -126,14 +156,21 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(FOLD).split()
 
 
+def numbered(line: bytes, places: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """First and last word, plus one, of ascending ``places`` in ``line``, which has a space before and behind each word."""
+    at = first = 0
+    for start, end in places:
+        first += line.count(b" ", at, start)
+        at = start
+        yield first - 1, first + line.count(b" ", start, end)
+
+
 def base_places(line: bytes) -> list[Detection]:
-    """Every place of a base phrase; ``line`` has a space before and behind each word."""
+    """Every place of a base phrase."""
     found = []
     for phrase, label in PHRASES.items():
-        sought, at = f" {phrase} ".encode(), -1
-        while (at := line.find(sought, at + 1)) >= 0:
-            first = line.count(b" ", 0, at)
-            found.append(Detection(first, first + phrase.count(" ") + 1, 0, label))
+        places = re.finditer(f"(?<= ){phrase}(?= )".encode(), line)
+        found.extend(Detection(first, end, 0, label) for first, end in numbered(line, (m.span() for m in places)))
     return found
 
 
@@ -143,14 +180,15 @@ def detect(line: bytes, rules: list[Signature]) -> list[Detection]:
     present = {k for k in {r.keyword for r in rules} if k in line}
     for rule in rules:
         if rule.keyword in present:
-            for match in rule.pattern.finditer(line):
-                first = line.count(b" ", 0, match.start()) - 1
-                found.append(Detection(first, first + match[0].count(b" ") + 1, rule.priority, rule.label))
+            places = numbered(line, (m.span() for m in rule.pattern.finditer(line)))
+            found.extend(Detection(first, end, rule.priority, rule.label) for first, end in places)
     found.sort(key=lambda d: (d.start, -d.end, -d.priority))
     kept: list[Detection] = []
+    reach: dict[int, int] = {}  # how far detections of each priority go that began before
     for d in found:
-        if not any(k.start <= d.start and d.end <= k.end and k.priority >= d.priority for k in reversed(kept[-8:])):
+        if not any(end >= d.end and priority >= d.priority for priority, end in reach.items()):
             kept.append(d)
+            reach[d.priority] = max(reach.get(d.priority, 0), d.end)
     return kept
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.functions.binding import let
-from feedspark.llm.tables import fresh_name, read_corpus, stored
+from feedspark.llm.tables import beside, fresh_name, read_corpus, stored
 
 SPACES = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -140,5 +140,9 @@ def rated_documents_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The rows of ``docs`` that pass the rules and whose host does."""
-    return judged(stored(measured(docs), "quality")).where("quality.kept").select(*docs.columns)
+    """The rows of ``docs`` that pass the rules and whose host does, with all their columns.
+
+    A null or empty text has too few words to pass.  Rows without a source
+    form one host.  Repeated rows each count; an empty table stays empty.
+    """
+    return beside(docs, "quality", lambda rows: judged(stored(measured(rows), "quality")).where("quality.kept"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.functions.binding import let
-from feedspark.llm.tables import fresh_name, read_corpus
+from feedspark.llm.tables import beside, fresh_name, read_corpus
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + KEY_BODY),
     Rule("code_host_token", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
-    Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+    Rule("signed_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+", 0, 40),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]+", 0, 39),
     Rule("payment_key", r"[rs]k_live_[A-Za-z0-9]+", 0, 24),
     Rule("url_login", r"://[^\s/:@]+:[^\s/:@]+@"),
@@ -199,9 +199,15 @@ def secret_spans_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """``docs`` with the secrets in their texts masked, and lengths to match."""
-    found = find_secrets(docs).withColumn("text", masked(F.col("text"), F.col("secrets")))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        found = found.withColumn("n_chars", F.when(F.size("secrets") > 0, F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+    """``docs`` with the secrets in their texts masked, and ``n_chars`` to match.
+
+    All rows and columns stay; a null or empty text holds no secret.
+    """
+    def hidden(rows: DataFrame) -> DataFrame:
+        found = find_secrets(rows).withColumn("text", masked(F.col("text"), F.col("secrets")))
+        if "n_chars" not in rows.columns:
+            return found
+        length = F.char_length("text").cast(rows.schema["n_chars"].dataType)
+        return found.withColumn("n_chars", F.when(F.size("secrets") > 0, length).otherwise(F.col("n_chars")))
+
+    return beside(docs, "secrets", hidden)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedspark.session import new_run_dir
 
@@ -29,3 +32,12 @@ def fresh_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def beside(df: DataFrame, name: str, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``df`` in the rows of ``stage(df)``, where ``stage`` adds a column ``name`` of its own.
+
+    A column of ``df`` with that name is renamed meanwhile, so it comes back unchanged.
+    """
+    aside = {c: fresh_name(df, c) if c.lower() == name.lower() else c for c in df.columns}
+    return stage(df.withColumnsRenamed(aside)).select(*(F.col(f"`{there}`").alias(c) for c, there in aside.items()))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedspark.llm.tables import read_corpus, stored
+from feedspark.llm.tables import beside, read_corpus, stored
 
 #: Lengths of n-grams in code points, and how many buckets they are hashed to.
 LENGTHS, BUCKETS = (4, 5, 6), 1 << 20
@@ -227,6 +227,10 @@ def scored_documents_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def harmless_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The rows of ``docs`` that are not known to be toxic."""
-    scored = score(docs, model_of(spark, base), name="toxicity")
-    return scored.where(F.coalesce(F.col("toxicity") < THRESHOLD, F.lit(True))).select(*docs.columns)
+    """The rows of ``docs`` that are not known to be toxic, with all their columns.
+
+    Null and empty texts are scored like others.  Repeated rows stay or go
+    together; an empty table stays empty.
+    """
+    known = F.coalesce(F.col("toxicity") < THRESHOLD, F.lit(True))
+    return beside(docs, "toxicity", lambda rows: score(rows, model_of(spark, base), name="toxicity").where(known))
