@@ -27,7 +27,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages, one after the other, on the whole ``documents`` table."""
+    """All stages, one after the other, on the whole ``documents`` table.
+
+    Columns of any name pass through until the texts are packed.  An empty
+    table gives no pieces.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
