@@ -35,6 +35,8 @@ from feedspark.sources.tables import read_table, table_path
 
 # The example poll interval of a registry: one sync per hour.
 POLL_INTERVAL = "1 hour"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CURSOR_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("last_sync_ns", T.LongType()),
 ])
@@ -127,20 +129,30 @@ def new_posts_stream(stream: DataFrame, users: DataFrame, tweets: DataFrame) ->
     posts = posts.select(*POST_KEY)
     known_users = posts.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     fresh = known_users.join(tweets.select(*POST_KEY), POST_KEY, "left_anti")
-    return fresh.dropDuplicates(POST_KEY)
+    # The state keeps a digest of each body for good, so it must not hold whole texts.
+    return fresh.withColumn("digest", F.unhex(F.sha2("body", 256))).dropDuplicates(["user_id", "dt_ns", "digest"]).drop("digest")
 
 
 def stream_dedup(spark: SparkSession, responses_path: str, users: DataFrame, tweets: DataFrame,
                  out_path: str, checkpoint: str, available_now: bool = True,
                  max_files_per_trigger: int | None = None):
-    """Start the de-duplicating stream into a Parquet sink; returns the query."""
+    """Start the de-duplicating stream into a Parquet sink; returns the query.
+
+    The emitted keys lie in RocksDB on the executors' disks, not in their memory.
+    """
     stream = read_response_stream(spark, responses_path, max_files_per_trigger)
     writer = (
         new_posts_stream(stream, users, tweets).writeStream.format("parquet")
         .option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=POLL_INTERVAL)
-    return writer.start()
+    # A query takes the settings that hold when it starts; the session gets its own back.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
 
 
 # ---------------------------------------------------------------- table jobs
