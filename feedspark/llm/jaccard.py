@@ -33,6 +33,8 @@ from feedspark.llm.tokens import Recent
 
 #: Shingles that are sent together, and that one tile of a large group holds.
 CHUNK_SHINGLES, TILE_SHINGLES = 1 << 20, 1 << 21
+#: Bytes of text whose shingles make up one range of hashes, which one task counts.
+RANGE_BYTES = 1 << 25
 #: Up to so many ids are sent to every executor to pick texts; more are joined by a shuffle.
 FEW_IDS = 1_000_000
 
@@ -103,12 +105,15 @@ def rare_keys(df: DataFrame, similarity: Similarity, ranges: int) -> DataFrame:
             # The upper half of a hash gives its range, the lower half stands for it there.
             place = ((everything >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
             order = np.argsort(place.astype(np.uint32), kind="stable")
-            ends = np.cumsum(np.bincount(place.astype(np.int64), minlength=ranges))
+            filled, counts = np.unique(place.astype(np.int64), return_counts=True)
             low, owner = everything.astype(np.uint32)[order], owner[order]
             sizes = np.array([len(s) for s in sets], dtype=np.uint32).tobytes()
-            for r, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
-                if b > a or not r:
-                    yield r, part + chunk, low[a:b].tobytes(), owner[a:b].tobytes(), ids if not r else None, sizes if not r else None
+            # Range 0 also carries the ids, so it comes even without hashes.
+            if not len(filled) or filled[0]:
+                filled, counts = np.append(0, filled), np.append(0, counts)
+            ends = np.cumsum(counts)
+            for r, a, b in zip(filled.tolist(), (ends - counts).tolist(), ends.tolist(), strict=True):
+                yield r, part + chunk, low[a:b].tobytes(), owner[a:b].tobytes(), ids if not r else None, sizes if not r else None
 
         names = ["range", "chunk", "hashes", "owners", "ids", "sizes"]
         types = lambda: [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(id_arrow), pa.binary()]
@@ -239,7 +244,9 @@ def similar_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     spark = df.sparkSession
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rated = stored(rare_keys(texts, similarity, int(spark.conf.get("spark.sql.shuffle.partitions"))), "shingles")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(size // RANGE_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rated = stored(rare_keys(texts, similarity, ranges), "shingles")
 
     # Texts that share a rare shingle form a group.
     keyed = rated.where(F.size("keys") > 0).where("id IS NOT NULL").select("id", F.explode("keys").alias("key"))

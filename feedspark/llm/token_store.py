@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,8 @@ from feedspark.session import new_run_dir
 SHARD_TOKENS, SHARD_DOCUMENTS = 1 << 18, 4096
 #: Keys that share a displacement, on average.
 KEYS_PER_BUCKET = 4
+#: A keyed read asks the Parquet files for so many spans of keys at most.
+READ_SPANS = 64
 
 
 @dataclass
@@ -195,13 +197,19 @@ def _read(store: DataFrame, value: T.DataType, arrow: pa.DataType, wanted: list
 def fetch(spark: SparkSession, path: str, keys: list) -> DataFrame:
     """``key``, ``n_tokens`` and ``ids`` of the documents under ``keys``; unknown and null keys give no row.
 
-    Only shards whose key range holds a wanted key are read.  Of a repeated
-    key, every document comes.
+    Parquet skips files and row groups outside the wanted keys' spans; of the
+    rest, only shards whose key range holds a wanted key are opened.  Of a
+    repeated key, every document comes.
     """
     store, keys = spark.read.parquet(path), sorted({k for k in keys if k is not None})
     # Null keys come first, so a shard that begins with one has no lower end.
     inside = lambda k: (F.isnull("first_key") | (k >= F.col("first_key"))) & (k <= F.col("last_key"))
     near = F.exists(F.array(*map(F.lit, keys)), inside) if keys else F.lit(False)
+    # Plain comparisons reach the files, which the exact test does not.
+    width = -(-len(keys) // READ_SPANS) or 1
+    spans = [(keys[i], keys[min(i + width, len(keys)) - 1]) for i in range(0, len(keys), width)]
+    reach = [(F.col("last_key") >= low) & (F.isnull("first_key") | (F.col("first_key") <= high)) for low, high in spans]
+    near = functools.reduce(Column.__or__, reach, F.lit(False)) & near
     found = _read(store.where(near), T.BinaryType(), pa.binary(), keys, lambda ids: ids)
     return found.select("key", "n_tokens", F.col("value").alias("ids"))
 
