@@ -32,7 +32,7 @@ from feedspark.llm.tables import fresh_name, read_corpus, stored
 from feedspark.llm.tokens import Recent
 
 #: Shingles that are sent together, and that one tile of a large group holds.
-CHUNK_SHINGLES, TILE_SHINGLES = 1 << 20, 1 << 21
+CHUNK_SHINGLES, TILE_SHINGLES = 1 << 19, 1 << 21
 #: Bytes of text whose shingles make up one range of hashes, which one task counts.
 RANGE_BYTES = 1 << 25
 #: Up to so many ids are sent to every executor to pick texts; more are joined by a shuffle.
@@ -54,6 +54,8 @@ class Similarity:
         return 100 * overlap >= self.percent * (n + m - overlap)
 
 
+#: Words whose hashes a task remembers; hashing anew is cheap.
+REMEMBERED_HASHES = 1 << 16
 #: What a binary search costs, in list entries read.
 PROBE = 16
 
@@ -64,7 +66,7 @@ class Shingler:
     """Texts to sorted arrays of distinct 64-bit shingle hashes."""
 
     def __init__(self, words: int):
-        self.hashes = Recent(xxhash.xxh3_64_intdigest)
+        self.hashes = Recent(xxhash.xxh3_64_intdigest, REMEMBERED_HASHES)
         self.factors = np.array([xxhash.xxh3_64_intdigest(bytes([k])) | 1 for k in range(words)], dtype=np.uint64)
 
     def __call__(self, text: str | None) -> np.ndarray:
@@ -188,17 +190,27 @@ def divide_skip(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
     by_size = np.argsort(sizes, kind="stable")
     ranked = [sets[i] for i in by_size]
     sizes = sizes[by_size]
-    values, index = np.unique(np.concatenate(ranked), return_inverse=True)
-    owner = np.repeat(np.arange(len(ranked)), sizes)
-    order = np.argsort(index, kind="stable")
-    postings, ends = owner[order], np.cumsum(np.bincount(index, minlength=len(values)))
-    starts, offsets = np.append(0, ends[:-1]), np.append(0, np.cumsum(sizes))
-    places = np.repeat(np.arange(len(values)), ends - starts) * len(ranked) + postings
+    everything = np.concatenate(ranked)
+    order = np.argsort(everything, kind="stable")
+    everything = everything[order]
+    first = np.concatenate([[True], everything[1:] != everything[:-1]])[:len(order)]
+    # Numbers of 32 bits, and few of these arrays at a time, keep the index small.
+    del everything
+    value = np.cumsum(first, dtype=np.int32) - np.int32(1)
+    index = np.empty(len(order), dtype=np.int32)
+    index[order] = value
+    postings = np.repeat(np.arange(len(ranked), dtype=np.int32), sizes)[order]
+    del order
+    starts, offsets = np.flatnonzero(first), np.append(0, np.cumsum(sizes))
+    ends = np.append(starts[1:], len(first))
+    places = value.astype(np.int64)
+    places *= len(ranked)
+    places += postings
     root = np.arange(len(ranked))
     merge = lambda lists, i: np.bincount(np.concatenate([postings[starts[k]:ends[k]] for k in lists]), minlength=len(ranked))[:i]
     for i in range(1, len(ranked)):
         n, smallest = int(sizes[i]), similarity.least_overlap(int(sizes[i]))
-        lists = index[offsets[i]:offsets[i + 1]]
+        lists = index[offsets[i]:offsets[i + 1]].astype(np.int64)
         lengths = ends[lists] - starts[lists]
         lists = lists[np.argsort(lengths, kind="stable")]
         # With L lists aside, a partner is in at least smallest - L of the short ones.
