@@ -1,6 +1,6 @@
 """Continuous ingestion of landed fetches with Structured Streaming.
 
-Two jobs read ``responses`` as a file stream:
+Three jobs read ``responses`` as a file stream:
 
 * :func:`stream_sync` runs a full sync per micro-batch inside
   ``foreachBatch``.  Every batch writes its outputs into folders keyed by
@@ -12,6 +12,8 @@ Two jobs read ``responses`` as a file stream:
 * :func:`stream_dedup` emits each new post once, using streaming
   de-duplication on the post key with no watermark (the emitted keys live
   in the checkpointed state store) after anti-joining the stored posts.
+* :func:`stream_mention_notices` tells registered users which of these new
+  posts mention them.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from feedspark import schemas
 from feedspark.operators.feeds import feed_lines, is_usable
 from feedspark.operators.index import build_postings
 from feedspark.operators.posts import POST_KEY, TWEET_COLUMNS, insert_posts
+from feedspark.functions.text import mentions
 from feedspark.functions.times import parse_rfc3339_ns
 from feedspark.operators.users import USER_COLUMNS, update_sync_times
 from feedspark.plans.sync import incoming_posts, sync_cursors
@@ -133,16 +136,23 @@ def new_posts_stream(stream: DataFrame, users: DataFrame, tweets: DataFrame) ->
     return fresh.withColumn("digest", F.unhex(F.sha2("body", 256))).dropDuplicates(["user_id", "dt_ns", "digest"]).drop("digest")
 
 
-def stream_dedup(spark: SparkSession, responses_path: str, users: DataFrame, tweets: DataFrame,
-                 out_path: str, checkpoint: str, available_now: bool = True,
-                 max_files_per_trigger: int | None = None):
-    """Start the de-duplicating stream into a Parquet sink; returns the query.
+def mention_notices(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """``recipient_id`` and the post, for each post and each user whose exact url it mentions.
 
-    The emitted keys lie in RocksDB on the executors' disks, not in their memory.
+    Several mentions of one user in a post give one notice, and authors who
+    mention themselves get one too.  ``posts`` may be a stream.
+    """
+    named = posts.select(*POST_KEY, F.explode(F.array_distinct(mentions("body")["url"])).alias("url"))
+    return named.join(users.select("url", F.col("id").alias("recipient_id")), "url").select("recipient_id", *POST_KEY)
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, out_path: str, checkpoint: str, available_now: bool):
+    """Start writing a stream of new posts to a Parquet sink; returns the query.
+
+    The keys emitted so far lie in RocksDB on the executors' disks, not in their memory.
     """
-    stream = read_response_stream(spark, responses_path, max_files_per_trigger)
     writer = (
-        new_posts_stream(stream, users, tweets).writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=POLL_INTERVAL)
@@ -155,6 +165,27 @@ def stream_dedup(spark: SparkSession, responses_path: str, users: DataFrame, twe
         spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
 
 
+def stream_dedup(spark: SparkSession, responses_path: str, users: DataFrame, tweets: DataFrame,
+                 out_path: str, checkpoint: str, available_now: bool = True,
+                 max_files_per_trigger: int | None = None):
+    """Start the stream that emits each new post once; returns the query."""
+    stream = read_response_stream(spark, responses_path, max_files_per_trigger)
+    return _append_new(spark, new_posts_stream(stream, users, tweets), out_path, checkpoint, available_now)
+
+
+def stream_mention_notices(spark: SparkSession, responses_path: str, users: DataFrame, tweets: DataFrame,
+                           out_path: str, checkpoint: str, available_now: bool = True,
+                           max_files_per_trigger: int | None = None):
+    """Start the stream that tells users of new posts that mention them; returns the query.
+
+    Each notice is emitted once, however often or late its post is fetched.
+    An edited post is a new one and notifies again.
+    """
+    stream = read_response_stream(spark, responses_path, max_files_per_trigger)
+    notices = mention_notices(new_posts_stream(stream, users, tweets), users)
+    return _append_new(spark, notices, out_path, checkpoint, available_now)
+
+
 # ---------------------------------------------------------------- table jobs
 
 def stream_sync_job(spark: SparkSession, base: str) -> DataFrame:
@@ -173,3 +204,12 @@ def stream_dedup_job(spark: SparkSession, base: str) -> DataFrame:
     query = stream_dedup(spark, table_path(base, "responses"), users, tweets, out, os.path.join(run, "checkpoint"))
     query.awaitTermination()
     return spark.read.schema("user_id bigint, dt_ns bigint, body string").parquet(out)
+
+
+def stream_mention_notices_job(spark: SparkSession, base: str) -> DataFrame:
+    run = new_run_dir(spark, "mention-notices")
+    users, tweets = read_table(spark, base, "users"), read_table(spark, base, "tweets")
+    out = os.path.join(run, "notices")
+    query = stream_mention_notices(spark, table_path(base, "responses"), users, tweets, out, os.path.join(run, "checkpoint"))
+    query.awaitTermination()
+    return spark.read.schema("recipient_id bigint, user_id bigint, dt_ns bigint, body string").parquet(out)

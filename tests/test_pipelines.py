@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -87,6 +88,30 @@ def test_stream_dedup_emits_each_new_post_once(spark, sf001, scratch):
     assert rows(emitted, *KEY) == rows(new, *KEY)
 
 
+def test_mention_notices_reach_each_user_once_per_new_post(spark, sf001, scratch):
+    t = _tables(spark, sf001)
+    src = _split_responses(spark, sf001, os.path.join(scratch, "landed"))
+    out, ckpt = os.path.join(scratch, "notices"), os.path.join(scratch, "ckpt")
+    for _ in range(2):
+        stream_jobs.stream_mention_notices(spark, src, t["users"], t["tweets"], out, ckpt,
+                                           max_files_per_trigger=1).awaitTermination()
+    added = sync.run_sync_cycle(spark, t["users"], t["tweets"], t["responses"], os.path.join(scratch, "b"))["added"]
+    ids = {u["url"]: u["id"] for u in t["users"].collect()}
+    expected = sorted({(ids[url], p["user_id"], p["dt_ns"], p["body"]) for p in added.collect()
+                       for url in re.findall(r"@<[A-Za-z0-9_]+[\t\n\f\r ]([^\t\n\f\r ]+)>", p["body"]) if url in ids})
+    assert expected and sorted(map(tuple, spark.read.parquet(out).select("recipient_id", *KEY).collect())) == expected
+
+
+def test_mention_notices_of_one_post(spark):
+    users = spark.createDataFrame([(1, "https://a.org/t.txt"), (2, "https://b.org/t.txt")], "id bigint, url string")
+    # Made-up posts: both users named, one twice and by another nick; another spelling; a feed nobody registered.
+    posts = spark.createDataFrame([
+        (1, 10, "@<a https://a.org/t.txt> @<b https://b.org/t.txt> @<bee https://b.org/t.txt>"),
+        (1, 11, "@<b https://B.org/t.txt> @<c https://c.org/t.txt>"), (2, 12, ""), (2, 13, None)], "user_id bigint, dt_ns bigint, body string")
+    found = stream_jobs.mention_notices(posts, users).select("recipient_id", "user_id", "dt_ns").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 10), (2, 1, 10)]
+
+
 def test_delete_users_cascades(spark, sf001, scratch):
     t = _tables(spark, sf001)
     report = maintain.delete_users(spark, t["registration_requests"], t["users"], t["tweets"], scratch,
