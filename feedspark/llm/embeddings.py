@@ -119,9 +119,11 @@ def _tile_links(reps: DataFrame, size: int, threshold: float) -> DataFrame:
 
     tile = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: cut <= F.col("place")))
     tiles = stored(rows.withColumn("tile", tile).groupBy("tile").applyInArrow(gathered, "tile int, ids binary, copies binary, rows binary"), "tiles")
-    sent = tiles.withColumn("target", F.explode(F.get(F.array(*(F.array(*map(F.lit, t)) for t in targets)), F.col("tile"))))
-    sent = sent.select("target", F.struct("tile", "ids", "copies", "rows").alias("left"))
-    pairs = sent.join(tiles.select(F.col("tile").alias("target"), F.struct("tile", "ids", "copies", "rows").alias("right")), "target")
+    targeted = tiles.select(F.struct("tile", "ids", "copies", "rows").alias("left"), F.get(F.array(*(F.array(*map(F.lit, t)) for t in targets)), F.col("tile")).alias("targets"))
+    # Each task reads the tiles it compares from their table: dealt out by a shuffle, each tile
+    # would lie on disk once for every other, which grows with the square of the vectors.
+    others = tiles.select(F.struct("tile", "ids", "copies", "rows").alias("right")).hint("shuffle_replicate_nl")
+    pairs = targeted.join(others, F.array_contains("targets", F.col("right.tile")))
 
     def compare(batches):
         for batch in batches:
