@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedspark import schemas
 from feedspark.operators.feeds import classify_responses, feed_line_rejects, parse_feeds
 from feedspark.operators.index import build_postings, posts_with_all_terms, posts_with_phrase, update_postings
-from feedspark.operators.matching import contains_matches
+from feedspark.operators.matching import contained_terms, contains_matches
 from feedspark.operators.posts import dedup_posts, insert_posts
 from feedspark.operators.ranking import newest_first, page_of, rank_rows, top_page
 from feedspark.operators.users import parse_user_json, parse_user_list
@@ -142,6 +142,16 @@ def test_contains_matches_equals_brute_force_like(spark):
     assert got == want
 
 
+def test_substring_matching_never_broadcasts_the_grams_of_the_texts(spark):
+    """A text has many times its own size in grams, so small tables have large sets of them."""
+    users = spark.range(50).select("id", F.concat(F.lit("https://feed"), "id", F.lit(".example/twtxt.txt")).alias("url"))
+    terms = users.select(F.col("id").alias("qid"), F.concat(F.lit("feed"), "id", F.lit(".example/twtxt.txt")).alias("term"))
+    known = contained_terms(terms, "qid", "term", users, ["url"])
+    joins = [line for line in known._jdf.queryExecution().sparkPlan().toString().splitlines() if " LIKE " in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+    assert rows(known) == [(i,) for i in range(50)]
+
+
 def test_index_and_scan_agree(spark):
     from feedspark.functions.text import tokens
 
