@@ -18,8 +18,8 @@ from feedspark.operators.index import build_postings
 from feedspark.operators.matching import contained_terms
 from feedspark.operators.posts import append_posts, assign_ids, insert_posts, max_id
 from feedspark.operators.users import USER_COLUMNS, parse_user_json, parse_user_list, validate_candidates
-from feedspark.session import new_run_dir
-from feedspark.sources.tables import read_table, write_table
+from feedspark.session import checkpoint_root, new_run_dir
+from feedspark.sources.tables import read_table, spread, write_table
 
 
 def with_known_flag(candidates: DataFrame, users: DataFrame, id_col: str,
@@ -32,7 +32,8 @@ def with_known_flag(candidates: DataFrame, users: DataFrame, id_col: str,
     that only catches real duplicates (``example.com`` is not blocked by
     ``myexample.com``).
     """
-    keyed = with_url_key(candidates, "url", "url_key")
+    checkpoint_root(users.sparkSession)
+    keyed = with_url_key(candidates, "url", "url_key").checkpoint()  # parsed once; the matching reads it several times
     probe = keyed.where(F.col("url_key").isNotNull())
     if match == "substring":
         hits = contained_terms(probe, id_col, "url_key", users, ["url", "nick"])
@@ -180,7 +181,7 @@ def validate_users_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reject_known_feeds_job(spark: SparkSession, base: str) -> DataFrame:
-    cands = parse_user_list(_t(spark, base, "signup_lines"))
+    cands = parse_user_list(spread(_t(spark, base, "signup_lines")))
     return reject_known_feeds(cands, _t(spark, base, "users")).select("line_id", "nick", "url")
 
 
