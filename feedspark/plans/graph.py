@@ -24,12 +24,19 @@ def mention_links(tweets: DataFrame, users: DataFrame) -> DataFrame:
     return named.join(users.select("url", F.col("id").alias("b")), "url").where("a != b").select("a", "b").distinct()
 
 
+def gained_scores(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """``id, gained``: what each user gets from those who mention it, when they deal out their scores."""
+    parts = scores.where("n_out > 0").select(F.col("id").alias("a"), (F.col("score") / F.col("n_out")).alias("part"))
+    return links.join(parts.hint("merge"), "a").groupBy(F.col("b").alias("id")).agg(F.sum("part").alias("gained"))
+
+
 def rank_feeds(tweets: DataFrame, users: DataFrame, out_dir: str, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """``user_id, mentioned_by, score`` for every user; scores sum to 1.
 
     A user's score is dealt out evenly to those whom the user mentions, that of
     users who mention nobody to all.  Each round reads the scores of the one
-    before from a checkpoint.
+    before from a checkpoint, and merges them with the links: a broadcast would
+    send all scores through the driver in every round.
     """
     spark = users.sparkSession
     mention_links(tweets, users).write.parquet(f"{out_dir}/links.parquet")
@@ -42,10 +49,8 @@ def rank_feeds(tweets: DataFrame, users: DataFrame, out_dir: str, damping: float
     changed = 1.0 if n else 0.0
     while changed > tolerance:
         idle = scores.where("n_out is null").agg(F.sum("score")).first()[0] or 0.0
-        dealt = links.join(scores.where("n_out > 0").select(F.col("id").alias("a"), (F.col("score") / F.col("n_out")).alias("part")), "a")
-        gained = dealt.groupBy(F.col("b").alias("id")).agg(F.sum("part").alias("gained"))
         score = (1 - damping) / n + damping * (F.coalesce("gained", F.lit(0.0)) + idle / n)
-        moved = scores.withColumnRenamed("score", "before").join(gained, "id", "left").withColumn("score", score).drop("gained").checkpoint()
+        moved = scores.withColumnRenamed("score", "before").join(gained_scores(links, scores).hint("merge"), "id", "left").withColumn("score", score).drop("gained").checkpoint()
         changed = moved.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
         scores = moved.drop("before")
     return scores.select(F.col("id").alias("user_id"), F.col("n_in").alias("mentioned_by"), "score")

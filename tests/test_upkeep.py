@@ -141,3 +141,11 @@ def test_json_keys_ignore_case_and_values_keep_their_type(spark):
     lists = ['[{"URL": "u"}, {}]', "[null]", '["u"]', '[{"url": "u"}] x', '[{"url": "u"}], [{"url": "v"}]']
     table = spark.createDataFrame([(i, "delete", p, 0) for i, p in enumerate(lists)], schemas.REGISTRATION_REQUESTS)
     assert rows(parse_user_json(table), "request_id", "item", "ok") == [(0, 0, True), (0, 1, True), *((i, 0, False) for i in range(1, 5))]
+
+
+def test_no_round_of_the_ranking_broadcasts_the_scores(spark):
+    links = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long")
+    scores = spark.createDataFrame([(1, 2, 0.5), (2, 1, 0.25), (3, None, 0.25)], "id long, n_out long, score double")
+    gained = graph.gained_scores(links, scores)
+    assert "Broadcast" not in gained._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(map(tuple, gained.collect())) == [(2, 0.25), (3, 0.5)]
