@@ -187,7 +187,7 @@ def reject_known_feeds_job(spark: SparkSession, base: str) -> DataFrame:
 
 def import_and_backfill_job(spark: SparkSession, base: str) -> DataFrame:
     added, _ = import_and_backfill(
-        spark, _t(spark, base, "signup_lines"), _t(spark, base, "users"), _t(spark, base, "tweets"),
+        spark, spread(_t(spark, base, "signup_lines")), _t(spark, base, "users"), _t(spark, base, "tweets"),
         _t(spark, base, "responses"), new_run_dir(spark, "import"),
     )
     return added.select("line_id", "id", "nick", "url", "dt_added_ns", "last_sync_ns")
