@@ -195,7 +195,7 @@ def import_and_backfill_job(spark: SparkSession, base: str) -> DataFrame:
 
 def register_users_job(spark: SparkSession, base: str) -> DataFrame:
     added, _ = register_users(
-        spark, _t(spark, base, "registration_requests"), _t(spark, base, "users"), _t(spark, base, "tweets"),
+        spark, spread(_t(spark, base, "registration_requests")), _t(spark, base, "users"), _t(spark, base, "tweets"),
         _t(spark, base, "responses"), new_run_dir(spark, "register"),
     )
     return added.select("request_id", "id", "nick", "url", "dt_added_ns", "last_sync_ns")
