@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedspark.functions.binding import let
 from feedspark.operators.search import on_tokens, query_tokens
 
 #: A condition on a body's tokens and on their text, padded with blanks.
@@ -49,7 +50,7 @@ def near(texts: list[str], distance: int) -> Condition:
     numbers, full = F.array(*map(F.lit, range(n))), 2**n - 1
     bit = lambda j: F.element_at(F.array(*(F.lit(2**k) for k in range(n))), j + 1)
 
-    def condition(tokens: Column, _: Column) -> Column:
+    def condition(tokens: Column, body: Column) -> Column:
         places = F.sequence(F.lit(0), F.greatest(F.size(tokens) - 1, F.lit(0)))
         starts = F.transform(phrases, lambda p: F.filter(places, lambda i: (F.size(p) > 0) & (F.slice(tokens, i + 1, F.size(p)) == p)))
         length = lambda j: F.size(F.get(phrases, j))
@@ -65,13 +66,14 @@ def near(texts: list[str], distance: int) -> Condition:
 
                 ends = F.aggregate(F.sequence(F.lit(1), F.lit(full)), F.array(F.lit(None).cast("int")), earliest_end)
                 others = F.filter(numbers, lambda j: j != first)
-                return F.array_min(F.transform(others, lambda j: following(j, F.get(ends, F.lit(full) - bit(j)))))
+                return let(ends, lambda ends: F.array_min(F.transform(others, lambda j: following(j, F.get(ends, F.lit(full) - bit(j))))))
 
             within = lambda first, start: F.coalesce(last_start(first, start) - start - length(first) <= distance, F.lit(False))
             return F.exists(numbers, lambda first: F.exists(F.get(found, first), lambda start: within(first, start)))
 
-        present = F.forall(starts, lambda found: F.size(found) > 0)
-        return F.when(present, matches(starts)).otherwise(F.lit(False))
+        # Most bodies lack one of the phrases, which their text tells at once.
+        present = reduce(lambda a, b: a & b, [phrase_at(text)(tokens, body) for text in texts])
+        return F.when(present, let(starts, matches)).otherwise(F.lit(False))
 
     return condition
 

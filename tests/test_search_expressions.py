@@ -75,3 +75,9 @@ def test_one_stored_index_answers_as_a_scan_does(spark, sf001, scratch):
     write_index(build_postings(tweets), path)
     for q in ("New release", "the the OF", "é", "", "nosuchword the"):
         assert rows(reads.search_tweets_indexed(spark, path, tweets, users, q)) == rows(reads.search_tweets(tweets, users, q))
+
+
+def test_a_proximity_group_looks_for_its_phrases_once():
+    from feedspark.operators.expressions import matches_expression
+
+    assert str(matches_expression('NEAR("a b" c d, 5)')).count("slice(") == 1
