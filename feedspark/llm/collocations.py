@@ -60,7 +60,7 @@ def sorted_phrases(keys: list[np.ndarray], weights: np.ndarray, least: int) -> t
     split at the same time, each by a random pivot of its own.
     """
     random = np.random.default_rng(0)
-    pointers, sizes = np.arange(len(weights)), np.array([len(weights)])
+    pointers, sizes = np.arange(len(weights), dtype=np.int32), np.array([len(weights)])
     for key in keys:
         open_pointers, open_sizes, equal = pointers, sizes[sizes > 0], []
         while len(open_pointers):
@@ -70,7 +70,7 @@ def sorted_phrases(keys: list[np.ndarray], weights: np.ndarray, least: int) -> t
             sides = []
             for side in (words < pivots, words == pivots, words > pivots):
                 counts = np.add.reduceat(side, starts, dtype=np.int64)
-                kept = np.add.reduceat(np.where(side, heavy, 0), starts) >= least
+                kept = np.add.reduceat(heavy * side, starts, dtype=np.int64) >= least
                 sides.append((open_pointers[side & np.repeat(kept, open_sizes)], counts[kept & (counts > 0)]))
             equal.append(sides.pop(1))
             open_pointers, open_sizes = (np.concatenate(x) for x in zip(*sides, strict=True))
@@ -78,19 +78,25 @@ def sorted_phrases(keys: list[np.ndarray], weights: np.ndarray, least: int) -> t
     if not len(pointers):
         return pointers, sizes
     starts = np.cumsum(sizes) - sizes
-    return pointers[starts], np.add.reduceat(weights[pointers], starts)
+    return pointers[starts], np.add.reduceat(weights[pointers], starts, dtype=np.int64)
 
 
 def equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number the distinct keys in order: each key's number, where each number first occurs, and how often."""
     bits = len(keys).bit_length()
     if len(keys) and int(keys.max()) < 1 << (63 - bits):
-        order = np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)  # much faster than argsort
+        order = keys << bits  # much faster than argsort
+        order |= np.arange(len(keys))
+        order.sort()
+        order &= (1 << bits) - 1
     else:
         order = np.argsort(keys, kind="stable")
-    new = np.diff(keys[order], prepend=-1) != 0
-    numbers = np.empty(len(keys), np.int64)
-    numbers[order] = np.cumsum(new) - 1
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    del ordered
+    numbers = np.empty(len(keys), np.int32)
+    numbers[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
     return numbers, order[new], np.diff(np.flatnonzero(new), append=len(keys))
 
 
@@ -102,13 +108,18 @@ def without_rare(code: np.ndarray, piece: np.ndarray, frequent: np.ndarray) -> t
 
 def merged_phrases(code: np.ndarray, n: int, piece: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length the distinct phrases, as a row of word numbers below ``n`` for each position, and their counts."""
-    prefix = np.zeros(len(code), np.int64)
+    prefix = np.zeros(len(code), np.int32)
     for length in range(1, lengths.stop):
-        at = np.flatnonzero(piece[:max(0, len(piece) - length + 1)] == piece[length - 1:])
-        numbers, first, counts = equal_runs(prefix[at] * n + code[at + length - 1])
+        at = np.flatnonzero(piece[:max(0, len(piece) - length + 1)] == piece[length - 1:]).astype(np.int32)
+        keys = prefix[at].astype(np.int64)
+        keys *= n
+        keys += code[at + (length - 1)]
+        numbers, first, counts = equal_runs(keys)
         prefix[at] = numbers
+        first = at[first]
+        del keys, numbers, at
         if length in lengths:
-            yield np.stack([code[at[first] + k] for k in range(length)]), counts.astype(np.int32)
+            yield np.stack([code[first + k] for k in range(length)]), counts.astype(np.int32)
 
 
 def places_of(hashes: np.ndarray, phrases: np.ndarray, places: int) -> np.ndarray:
@@ -121,23 +132,31 @@ def places_of(hashes: np.ndarray, phrases: np.ndarray, places: int) -> np.ndarra
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """32-bit integers with their first bytes together, then their second ones and so on, so that they compress."""
-    return np.ascontiguousarray(numbers.astype("<i4").reshape(-1, 1).view(np.uint8).T).tobytes()
+    """Integers below 2 ** 31: their lowest bytes together, then the next ones, up to the highest that any of them needs."""
+    needed = max(1, math.ceil(int(numbers.max(initial=0)).bit_length() / 8))
+    return numbers.astype("<i4").reshape(-1, 1).view(np.uint8).T[:needed].tobytes()
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    """The integers that :func:`packed` got, in one row."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+def unpacked(data: pa.Buffer, n: int) -> np.ndarray:
+    """The ``n`` integers that :func:`packed` got, in one row."""
+    numbers = np.zeros((n, 4), np.uint8)
+    if n:
+        planes = np.frombuffer(data, np.uint8).reshape(-1, n)
+        numbers[:, :len(planes)] = planes.T
+    return numbers.view("<i4").ravel()
 
 
-def sent_phrases(text: bytes, group: str, lengths: range, places: int, frequent: bytes | None = None) -> Iterator[tuple[int, bytes, list[int], bytes, bytes]]:
-    """The merged phrases of a text for each place: their words, how many there are of each length, word numbers and counts."""
+def sent_phrases(text: bytes, group: str, lengths: range, places: int,
+                 frequent: bytes | None = None) -> Iterator[tuple[int, bytes, list[int], list[bytes], list[bytes]]]:
+    """The merged phrases of a text for each place: their words, and for each length how many there are, word numbers and counts."""
     words, piece = words_of(text)
     table = words.dictionary_encode()
+    del words
     spelled = table.dictionary.to_numpy(zero_copy_only=False)
     n = len(spelled)
     seed = zlib.crc32(group.encode())
     hashes, code = np.array([zlib.crc32(w, seed) for w in spelled], np.uint64), table.indices.to_numpy()
+    del table
     if frequent is not None:
         bit = hashes % np.uint64(WORD_BITS)
         held = np.frombuffer(frequent, np.uint8)[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7)).astype(np.uint8)) & 1
@@ -147,33 +166,43 @@ def sent_phrases(text: bytes, group: str, lengths: range, places: int, frequent:
         place = places_of(hashes, phrases, places)
         order = np.argsort(place.astype(np.int16) if places < 1 << 15 else place, kind="stable")
         merged.append((np.take(phrases, order, axis=1), counts[order], np.searchsorted(place[order], np.arange(places + 1))))
+        del phrases, counts, place, order
+    del code, piece
     place = np.flatnonzero(sum(np.diff(bounds) for *_, bounds in merged))
     number = np.zeros(n, np.int32)
     for k in place.tolist():
-        slices = [(phrases[:, b[k]:b[k + 1]].ravel(), counts[b[k]:b[k + 1]]) for phrases, counts, b in merged]
+        slices = [(phrases[:, b[k]:b[k + 1]], counts[b[k]:b[k + 1]]) for phrases, counts, b in merged]
         used = np.zeros(n, bool)
         for phrases, _ in slices:
             used[phrases] = True
         known = np.flatnonzero(used)
         number[known] = np.arange(len(known))
         yield (k, b" ".join(spelled[known]), [len(c) for _, c in slices],
-               packed(number[np.concatenate([p for p, _ in slices])]), packed(np.concatenate([c for _, c in slices])))
+               [packed(number[p.ravel()]) for p, _ in slices], [packed(c) for _, c in slices])
 
 
-def received_phrases(sent: dict[str, list], lengths: range) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """What came from all texts to one place: the words, and for each length the phrases (a row for each position) and counts."""
-    lists = [words.split(b" ") for words in sent["words"]]
-    table = pa.array([w for words in lists for w in words], pa.binary()).dictionary_encode()
-    code, at = table.indices.to_numpy(), 0
-    found = [([], []) for _ in lengths]
-    for words, sizes, numbers, counts in zip(lists, sent["sizes"], sent["phrases"], sent["counts"], strict=True):
-        numbers, counts, own = unpacked(numbers), unpacked(counts), code[at:at + len(words)]
-        at += len(words)
-        for length, size, (phrases, times) in zip(lengths, sizes, found, strict=True):
-            phrases.append(own[numbers[:size * length]].reshape(length, size))
-            times.append(counts[:size])
-            numbers, counts = numbers[size * length:], counts[size:]
-    return table.dictionary.to_numpy(zero_copy_only=False), [(np.concatenate(p, axis=1), np.concatenate(c).astype(np.int64)) for p, c in found]
+def received_phrases(sent: pa.Table, lengths: range) -> tuple[pa.Array, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """What came from all texts to one place: the words, and for each length the phrases (a row for each position) and counts.
+
+    Only the phrases of one length are unpacked at a time.
+    """
+    lists = pc.split_pattern(sent.column("words").combine_chunks(), " ")
+    starts, table = lists.offsets.to_numpy()[:-1], lists.values.dictionary_encode()
+    del lists
+    code, sizes = table.indices.to_numpy(), np.array(sent.column("sizes").to_pylist(), np.int64)
+
+    def found():
+        for k, length in enumerate(lengths):
+            ends = np.cumsum(sizes[:, k])
+            phrases, counts = np.empty((length, ends[-1]), np.int32), np.empty(ends[-1], np.int32)
+            for start, end, size, numbers, times in zip(starts, ends, sizes[:, k], sent.column("phrases"), sent.column("counts"), strict=True):
+                numbers = unpacked(numbers[k].as_buffer(), int(size) * length)
+                phrases[:, end - size:end] = code[start + numbers].reshape(length, size)
+                counts[end - size:end] = unpacked(times[k].as_buffer(), int(size))
+            yield phrases, counts
+            del phrases, counts
+
+    return table.dictionary, found()
 
 
 def phrase_counts(texts: DataFrame, lengths: range, least: int, places: int, frequent: bytes | None = None) -> DataFrame:
@@ -202,22 +231,23 @@ def phrase_counts(texts: DataFrame, lengths: range, least: int, places: int, fre
         yield from sent()
 
     def counted(table: pa.Table) -> pa.Table:
-        found = []
-        for group in table.column("grp").unique().to_pylist():
-            words, received = received_phrases(table.filter(pc.equal(table.column("grp"), group)).to_pydict(), lengths)
-            if 1 in lengths:
-                found.append((group, 0, None, int(received[0][1].sum())))
+        groups, found = table.column("grp").unique().to_pylist(), []
+        for group in groups:
+            own = table.filter(pc.equal(table.column("grp"), group)) if len(groups) > 1 else table
+            words, received = received_phrases(own, lengths)
             for size, (phrases, counts) in zip(lengths, received, strict=True):
-                pointers, sizes = sorted_phrases(list(phrases), counts, least)
-                spelled = [words[column[pointers]] for column in phrases]
-                found.extend((group, size, b" ".join(phrase).decode(), int(f)) for *phrase, f in zip(*spelled, sizes, strict=True))
-        columns = list(zip(*found, strict=True)) or [()] * 4
-        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.int64()), strict=True)],
-                                    ["grp", "size", "phrase", "f"])
+                if size == 1:
+                    found.append(([group], [0], pa.array([None], pa.string()), [int(counts.sum(dtype=np.int64))]))
+                pointers, sums = sorted_phrases(list(phrases), counts, least)
+                spelled = pc.binary_join_element_wise(*(words.take(pa.array(column[pointers])) for column in phrases), b" ")
+                found.append(([group] * len(sums), [size] * len(sums), spelled.cast(pa.string()), sums))
+                del phrases, counts
+        schema = pa.schema([("grp", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("f", pa.int64())])
+        return pa.concat_tables(pa.table(list(map(pa.array, columns, schema.types)), schema) for columns in found)
 
     names = ["place", "grp", "words", "sizes", "phrases", "counts"]
-    kinds = [pa.int64(), pa.string(), pa.binary(), pa.list_(pa.int32()), pa.binary(), pa.binary()]
-    sent = texts.mapInArrow(blocks, "place bigint, grp string, words binary, sizes array<int>, phrases binary, counts binary")
+    kinds = [pa.int64(), pa.string(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.binary()), pa.list_(pa.binary())]
+    sent = texts.mapInArrow(blocks, "place bigint, grp string, words binary, sizes array<int>, phrases array<binary>, counts array<binary>")
     return sent.groupBy("place").applyInArrow(counted, "grp string, size int, phrase string, f bigint")
 
 

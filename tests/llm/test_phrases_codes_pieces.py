@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from array import array
 from collections import Counter
 
@@ -78,6 +79,27 @@ def test_sorted_phrases_equal_counting():
     assert dict(zip(map(tuple, rows[pointers].tolist()), sizes.tolist(), strict=True)) == {p: n for p, n in expected.items() if n >= 6}
 
 
+def test_numbers_are_sent_in_as_few_bytes_as_they_need():
+    for highest, width in ((0, 1), (255, 1), (256, 2), (65_536, 3), (2**31 - 1, 4)):
+        numbers = np.array([0, highest // 3, highest, 1 if highest else 0])
+        data = collocations.packed(numbers)
+        assert len(data) == width * len(numbers)
+        assert collocations.unpacked(data, len(numbers)).tolist() == numbers.tolist()
+    assert not len(collocations.unpacked(collocations.packed(np.array([], np.int32)), 0))
+
+
+def test_merging_phrases_takes_little_memory_for_each_word():
+    n = 200_000
+    text = " ".join(map("w{}".format, (np.random.default_rng(5).zipf(1.3, n) % 5000).tolist())).encode()
+    tracemalloc.start()
+    try:
+        for _ in collocations.sent_phrases(text, "en", range(2, 4), 3):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 80 * n
+    finally:
+        tracemalloc.stop()
+
+
 def vectors(n: int) -> list[tuple]:
     rng = np.random.default_rng(8)
     made = [[float(x) for x in row] for row in np.round(rng.normal(size=(n, 32)), 2)]
