@@ -324,9 +324,13 @@ def similar_documents_job(spark: SparkSession, base: str) -> DataFrame:
 def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """``docs`` with one row of each near-duplicate component: that with the smallest id.
 
-    Rows are told apart by a number of their own, so ids may repeat or be
-    null.  A row without an id only stays if its whole component has none.
+    ``docs`` is read several times: pass a table.  Where ids repeat or are
+    null, rows are told apart by a number of their own, which takes a copy of
+    the table.  A row without an id only stays if its whole component has none.
     """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        larger = similar_texts(docs).where("component_id != doc_id").select("doc_id")
+        return docs.join(sized(stored(larger, "duplicates")), "doc_id", "left_anti").select(*docs.columns)
     row = fresh_name(docs, "row")
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     linked = similar_texts(numbered, row).where(F.col("component_id") != F.col(row)).select(row, "component_id")
