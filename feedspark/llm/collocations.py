@@ -131,13 +131,23 @@ def places_of(hashes: np.ndarray, phrases: np.ndarray, places: int) -> np.ndarra
     return (mixed % np.uint64(places)).astype(np.int64)
 
 
+def squeezed(data: bytes) -> bytes:
+    """``data`` compressed, behind its length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def restored(data: pa.Buffer) -> bytes:
+    """What :func:`squeezed` got."""
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Integers below 2 ** 31: their lowest bytes together, then the next ones, up to the highest that any of them needs."""
     needed = max(1, math.ceil(int(numbers.max(initial=0)).bit_length() / 8))
     return numbers.astype("<i4").reshape(-1, 1).view(np.uint8).T[:needed].tobytes()
 
 
-def unpacked(data: pa.Buffer, n: int) -> np.ndarray:
+def unpacked(data: bytes, n: int) -> np.ndarray:
     """The ``n`` integers that :func:`packed` got, in one row."""
     numbers = np.zeros((n, 4), np.uint8)
     if n:
@@ -148,15 +158,21 @@ def unpacked(data: pa.Buffer, n: int) -> np.ndarray:
 
 def sent_phrases(text: bytes, group: str, lengths: range, places: int,
                  frequent: bytes | None = None) -> Iterator[tuple[int, bytes, list[int], list[bytes], list[bytes]]]:
-    """The merged phrases of a text for each place: their words, and for each length how many there are, word numbers and counts."""
+    """The merged phrases of a text for each place: their words, and for each length how many there are, word numbers and counts.
+
+    Words are numbered in their order, as sorted words compress better.
+    """
     words, piece = words_of(text)
     table = words.dictionary_encode()
     del words
-    spelled = table.dictionary.to_numpy(zero_copy_only=False)
+    order = pc.sort_indices(table.dictionary)
+    spelled = table.dictionary.take(order).to_numpy(zero_copy_only=False)
     n = len(spelled)
+    rank = np.empty(n, np.int32)
+    rank[order.to_numpy()] = np.arange(n)
     seed = zlib.crc32(group.encode())
-    hashes, code = np.array([zlib.crc32(w, seed) for w in spelled], np.uint64), table.indices.to_numpy()
-    del table
+    hashes, code = np.array([zlib.crc32(w, seed) for w in spelled], np.uint64), rank[table.indices.to_numpy()]
+    del table, order, rank
     if frequent is not None:
         bit = hashes % np.uint64(WORD_BITS)
         held = np.frombuffer(frequent, np.uint8)[bit >> np.uint64(3)] >> (7 - (bit & np.uint64(7)).astype(np.uint8)) & 1
@@ -177,8 +193,8 @@ def sent_phrases(text: bytes, group: str, lengths: range, places: int,
             used[phrases] = True
         known = np.flatnonzero(used)
         number[known] = np.arange(len(known))
-        yield (k, b" ".join(spelled[known]), [len(c) for _, c in slices],
-               [packed(number[p.ravel()]) for p, _ in slices], [packed(c) for _, c in slices])
+        yield (k, squeezed(b" ".join(spelled[known])), [len(c) for _, c in slices],
+               [squeezed(packed(number[p.ravel()])) for p, _ in slices], [squeezed(packed(c)) for _, c in slices])
 
 
 def received_phrases(sent: pa.Table, lengths: range) -> tuple[pa.Array, Iterator[tuple[np.ndarray, np.ndarray]]]:
@@ -186,7 +202,7 @@ def received_phrases(sent: pa.Table, lengths: range) -> tuple[pa.Array, Iterator
 
     Only the phrases of one length are unpacked at a time.
     """
-    lists = pc.split_pattern(sent.column("words").combine_chunks(), " ")
+    lists = pc.split_pattern(pa.array([restored(w.as_buffer()) for w in sent.column("words")], pa.binary()), " ")
     starts, table = lists.offsets.to_numpy()[:-1], lists.values.dictionary_encode()
     del lists
     code, sizes = table.indices.to_numpy(), np.array(sent.column("sizes").to_pylist(), np.int64)
@@ -196,9 +212,9 @@ def received_phrases(sent: pa.Table, lengths: range) -> tuple[pa.Array, Iterator
             ends = np.cumsum(sizes[:, k])
             phrases, counts = np.empty((length, ends[-1]), np.int32), np.empty(ends[-1], np.int32)
             for start, end, size, numbers, times in zip(starts, ends, sizes[:, k], sent.column("phrases"), sent.column("counts"), strict=True):
-                numbers = unpacked(numbers[k].as_buffer(), int(size) * length)
+                numbers = unpacked(restored(numbers[k].as_buffer()), int(size) * length)
                 phrases[:, end - size:end] = code[start + numbers].reshape(length, size)
-                counts[end - size:end] = unpacked(times[k].as_buffer(), int(size))
+                counts[end - size:end] = unpacked(restored(times[k].as_buffer()), int(size))
             yield phrases, counts
             del phrases, counts
 

@@ -88,6 +88,13 @@ def test_numbers_are_sent_in_as_few_bytes_as_they_need():
     assert not len(collocations.unpacked(collocations.packed(np.array([], np.int32)), 0))
 
 
+def test_phrases_are_sent_in_few_bytes():
+    rng = random.Random(6)
+    text = " ".join("".join(rng.choices("etaoinshr", k=rng.randrange(2, 7))) for _ in range(50_000)).encode()
+    sent = sum(len(words) + sum(map(len, phrases + counts)) for _, words, _, phrases, counts in collocations.sent_phrases(text, "en", range(2, 4), 20))
+    assert sent < 4 * len(text)
+
+
 def test_merging_phrases_takes_little_memory_for_each_word():
     n = 200_000
     text = " ".join(map("w{}".format, (np.random.default_rng(5).zipf(1.3, n) % 5000).tolist())).encode()
