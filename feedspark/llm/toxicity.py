@@ -21,6 +21,8 @@ from feedspark.llm.tables import beside, read_corpus, stored
 
 #: Lengths of n-grams in code points, and how many buckets they are hashed to.
 LENGTHS, BUCKETS = (4, 5, 6), 1 << 20
+#: Buckets whose counts one task adds up.
+RANGE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -90,21 +92,39 @@ def _features(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(run, "label int, grams binary")
 
 
-def _counts(features: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How many texts of each label hold each bucket, and how many there are; tasks send sums."""
-    def run(batches):
-        counts, size = np.zeros((2, BUCKETS), dtype=np.uint32), np.zeros(2, dtype=np.uint32)
-        for batch in batches:
-            for label, grams in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts[label, np.frombuffer(grams, dtype="<u4")] += 1
-                size[label] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (counts, size)], ["counts", "size"])
+def _telling(features: DataFrame, size: np.ndarray, training: Training) -> DataFrame:
+    """The buckets that tell labels apart, with the texts of each label that hold them.
 
-    counts, size = np.zeros((2, BUCKETS)), np.zeros(2)
-    for row in features.mapInArrow(run, "counts binary, size binary").toLocalIterator():
-        counts += np.frombuffer(row["counts"], dtype=np.uint32).reshape(2, BUCKETS)
-        size += np.frombuffer(row["size"], dtype=np.uint32)
-    return counts, size
+    ``size`` has the number of texts of each label.  The counts of a range of
+    buckets meet in one task, which returns its best ones; so no process gets
+    the counts of all buckets from all tasks.
+    """
+    def count(batches):
+        counts = np.zeros((BUCKETS, 2), dtype="<u4")
+        for batch in batches:
+            for label, grams in zip(*batch.columns, strict=True):
+                counts[np.frombuffer(grams.as_py(), dtype="<u4"), label.as_py()] += 1
+        held = np.flatnonzero(counts.any(axis=1)).astype("<u4")
+        parts = np.split(held, np.searchsorted(held, np.arange(RANGE, BUCKETS, RANGE)))
+        for k, part in enumerate(parts):
+            if len(part):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (part, counts[part]))], ["range", "buckets", "counts"])
+
+    def choose(table: pa.Table) -> pa.Table:
+        first = table.column("range")[0].as_py() * RANGE
+        counts = np.zeros((2, RANGE))
+        for buckets, found in zip(table.column("buckets"), table.column("counts"), strict=True):
+            counts[:, np.frombuffer(buckets.as_py(), dtype="<u4") - first] += np.frombuffer(found.as_py(), dtype="<u4").reshape(-1, 2).T
+        share = counts / size[:, None]
+        pooled = (counts.sum(axis=0) + 1) / (size.sum() + 2)
+        deviation = np.abs(share[1] - share[0]) / np.sqrt(pooled * (1 - pooled) * (1 / size).sum())
+        best = np.argsort(-deviation, kind="stable")[:training.features - 1]
+        best = best[deviation[best] >= training.least_deviation]
+        return pa.table({"bucket": best + first, "deviation": deviation[best], "other": counts[0, best], "toxic": counts[1, best]})
+
+    counted = features.mapInArrow(count, "range int, buckets binary, counts binary")
+    return counted.groupBy("range").applyInArrow(choose, "bucket long, deviation double, other double, toxic double")
 
 
 def _chosen(features: DataFrame, slot: np.ndarray) -> DataFrame:
@@ -132,19 +152,17 @@ def fit(labelled: DataFrame, training: Training = Training(), id_col: str = "doc
     sample = known.where(F.xxhash64(id_col) <= F.lit(last)).select(F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"))
     rows = stored(_features(sample), "toxicity-sample")
 
-    counts, size = _counts(rows)
-    slot = np.zeros(BUCKETS, dtype=np.uint16)
+    size, slot = np.zeros(2), np.zeros(BUCKETS, dtype=np.uint16)
+    for row in rows.groupBy("label").agg(F.count(F.lit(1)).alias("texts")).collect():
+        size[row["label"]] = row["texts"]
     if not size.all():
         warnings.warn(f"toxicity is unknown: {size[1]:.0f} toxic and {size[0]:.0f} other texts to learn from", stacklevel=2)
         return Model(slot, np.zeros(1), None)
     bias = float(np.log((size[1] + 0.5) / (size[0] + 0.5)))
-    share = counts / size[:, None]
-    pooled = (counts.sum(axis=0) + 1) / (size.sum() + 2)
-    deviation = np.abs(share[1] - share[0]) / np.sqrt(pooled * (1 - pooled) * (1 / size).sum())
-    best = np.argsort(-deviation, kind="stable")[:training.features - 1]
-    best = best[deviation[best] >= training.least_deviation]
-    slot[best] = np.arange(1, len(best) + 1)
-    smooth = (counts[:, best] + training.smoothing) / (size[:, None] + 2 * training.smoothing)
+    best = _telling(rows, size, training).orderBy(F.desc("deviation"), "bucket").limit(training.features - 1).collect()
+    slot[[row["bucket"] for row in best]] = np.arange(1, len(best) + 1)
+    counts = np.array([[row[name] for row in best] for name in ("other", "toxic")])
+    smooth = (counts + training.smoothing) / (size[:, None] + 2 * training.smoothing)
     ratio = np.concatenate([[0.0], np.log(smooth[1] / smooth[0])])
 
     held, label = [], []
